@@ -43,3 +43,19 @@ def clean_key(c: Column) -> Column:
 def strip_space(c: Column) -> Column:
     """Strip white space (as Python's str.strip() does) from both ends."""
     return F.regexp_replace(c, _EDGE_SPACE, "")
+
+
+# The same rules in DuckDB SQL (RE2 has no Unicode \s), for reference queries.
+SQL_SPACE_CLASS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+SQL_BLANK = "regexp_full_match(COL, '" + SQL_SPACE_CLASS + "*')"
+
+
+def sql_clean_key(col: str) -> str:
+    """DuckDB expression: NULL for null tokens and blank text, else ``col``."""
+    blank = SQL_BLANK.replace("COL", col)
+    return f"CASE WHEN {col} IN ('', 'NULL', 'null') OR {blank} THEN NULL ELSE {col} END"
+
+
+def sql_strip(col: str) -> str:
+    """DuckDB expression stripping white space from both ends of ``col``."""
+    return f"regexp_replace({col}, '^{SQL_SPACE_CLASS}+|{SQL_SPACE_CLASS}+$', '', 'g')"

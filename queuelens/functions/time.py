@@ -40,3 +40,13 @@ def epoch_ms_to_local(ms: Column, zone: str) -> Column:
     """Epoch milliseconds (UTC) -> wall time in ``zone``."""
     utc = F.timestamp_add("MILLISECOND", ms, F.expr(_UNIX_EPOCH_NTZ))
     return utc_to_local(utc, zone)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive wall time, independent of the session zone.
+
+    ``F.lit(datetime)`` makes a zoned TIMESTAMP from the driver's clock zone,
+    and casting that to TIMESTAMP_NTZ goes through the session zone; a text
+    literal cast straight to TIMESTAMP_NTZ does not.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

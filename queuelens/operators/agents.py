@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions import clean_key, hour_bucket, strip_space, utc_to_local
+from queuelens.functions.text import sql_clean_key, sql_strip
 from queuelens.operators.filters import filter_queues, total_rows_condition
+from queuelens.plans.loads import ROSTER_IDS_CTE
 from queuelens.util import broadcast_if_small
 
 
@@ -121,3 +123,82 @@ def approx_agents_seen(stats: DataFrame, queues: DataFrame, zone: str, rsd: floa
     return totals.groupBy(day.alias("date_local"), "queue").agg(
         F.approx_count_distinct("agent", rsd).cast("long").alias("agents_approx")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), snapshot settings: zone America/Lima, epoch
+# 2025-08-01 05:00 UTC, now 2025-10-31 17:00:00 UTC, seed roster POOLTEMP.
+
+_SINCE_EPOCH = """\
+since_epoch AS (
+    SELECT * FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+      AND interval_start_utc BETWEEN TIMESTAMP '2025-08-01 05:00:00' AND TIMESTAMP '2025-10-31 17:00:00'
+)"""
+
+AGENTS_SEEN_SQL = f"""\
+WITH {_SINCE_EPOCH},
+a AS (SELECT DISTINCT queue, {sql_clean_key('agent')} AS agent FROM since_epoch)
+SELECT q.queue, CAST(count(a.agent) AS BIGINT) AS n_agents,
+    coalesce(list_sort(list(a.agent) FILTER (WHERE a.agent IS NOT NULL)), []::VARCHAR[]) AS agents
+FROM queues q LEFT JOIN a ON a.queue = q.queue
+GROUP BY q.queue
+"""
+
+WATCHLIST_PRESENCE_SQL = f"""\
+WITH {_SINCE_EPOCH},
+w AS (SELECT unnest(['POOLTEMP', 'QZZZZZZZ']) AS agent)
+SELECT q.queue, w.agent,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM since_epoch s WHERE s.queue = q.queue) THEN 'empty'
+         WHEN EXISTS (SELECT 1 FROM since_epoch s WHERE s.queue = q.queue AND s.agent = w.agent) THEN 'present'
+         ELSE 'absent' END AS status
+FROM queues q, w
+"""
+
+DETECT_NEW_AGENTS_SQL = f"""\
+WITH {ROSTER_IDS_CTE}, {_SINCE_EPOCH}
+SELECT DISTINCT queue, {sql_clean_key('agent')} AS agent FROM since_epoch
+WHERE {sql_clean_key('agent')} IS NOT NULL AND agent NOT IN (SELECT agent FROM roster)
+"""
+
+EXTEND_ROSTER_SQL = f"""\
+WITH {ROSTER_IDS_CTE}, {_SINCE_EPOCH}
+SELECT agent FROM roster
+UNION
+SELECT agent FROM since_epoch
+WHERE {sql_clean_key('agent')} IS NOT NULL AND agent NOT IN (SELECT agent FROM roster)
+"""
+
+LOAD_ROSTER_SQL = f"""\
+WITH {ROSTER_IDS_CTE}
+SELECT line_no, agent FROM roster
+"""
+
+SAVE_ROSTER_SQL = f"""\
+WITH {ROSTER_IDS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY agent) AS BIGINT) AS line, agent FROM roster
+"""
+
+AGENT_CASE_VARIANTS_SQL = f"""\
+WITH s AS (SELECT agent, count(*) AS n FROM interval_stats WHERE agent IS NOT NULL GROUP BY agent),
+c AS (SELECT lower({sql_strip('agent')}) AS canonical, agent, n FROM s)
+SELECT canonical, list_sort(list(agent)) AS variants, CAST(sum(n) AS BIGINT) AS rows
+FROM c WHERE canonical <> '' GROUP BY canonical HAVING count(*) >= 2
+"""
+
+AGENT_ACTIVITY_SPAN_SQL = """\
+SELECT agent, queue, min(interval_start_utc) AS first_interval_utc, max(interval_start_utc) AS last_interval_utc,
+    CAST(count(DISTINCT interval_start_utc) AS BIGINT) AS intervals, CAST(count(*) AS BIGINT) AS rows,
+    CAST(sum(t_logged_in) AS BIGINT) AS logged_in_s
+FROM interval_stats WHERE hkey3 = '*' AND hkey4 = '*' GROUP BY agent, queue
+"""
+
+STREAM_NEW_AGENTS_SQL = f"""\
+WITH {ROSTER_IDS_CTE}
+SELECT queue, agent, min(interval_start_utc) AS first_interval_utc, min(written_utc) AS first_written_utc,
+    CAST(count(*) AS BIGINT) AS rows
+FROM interval_stats
+WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+  AND {sql_clean_key('agent')} IS NOT NULL AND agent NOT IN (SELECT agent FROM roster)
+GROUP BY queue, agent
+"""

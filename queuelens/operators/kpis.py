@@ -134,3 +134,101 @@ def report_labels(kpis: DataFrame) -> DataFrame:
 def order_report(kpis: DataFrame) -> DataFrame:
     """Order KPI rows for presentation: queue, hour, agent; NULL first, code-point text order."""
     return kpis.orderBy(F.col("queue").asc_nulls_first(), F.col("hour_local").asc_nulls_first(), F.col("agent").asc_nulls_first())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  Quotients are rounded in integers, halves away from
+# zero, because DuckDB divides decimals as doubles.
+
+KPI_SUMS_SQL = """\
+    CAST(SUM(n_answered) AS BIGINT) AS s_n_answered,
+    CAST(SUM(n_abandoned) AS BIGINT) AS s_n_abandoned,
+    CAST(SUM(n_abandoned_sl1) AS BIGINT) AS s_n_abandoned_sl1,
+    CAST(SUM(n_outbound) AS BIGINT) AS s_n_outbound,
+    CAST(SUM(n_outbound_acd) AS BIGINT) AS s_n_outbound_acd,
+    CAST(SUM(t_talk) AS BIGINT) AS s_t_talk,
+    CAST(SUM(t_hold) AS BIGINT) AS s_t_hold,
+    CAST(SUM(t_wait_answered) AS BIGINT) AS s_t_wait_answered,
+    CAST(SUM(t_wait_abandoned) AS BIGINT) AS s_t_wait_abandoned,
+    CAST(SUM(t_available) AS BIGINT) AS s_t_available,
+    CAST(SUM(t_on_acd) AS BIGINT) AS s_t_on_acd,
+    CAST(SUM(t_on_other_acd) AS BIGINT) AS s_t_on_other_acd,
+    CAST(SUM(t_dnd) AS BIGINT) AS s_t_dnd,
+    CAST(SUM(t_acw) AS BIGINT) AS s_t_acw,
+    CAST(SUM(t_on_non_acd) AS BIGINT) AS s_t_on_non_acd,
+    CAST(SUM(t_not_available) AS BIGINT) AS s_t_not_available,
+    CAST(SUM(t_logged_in) AS BIGINT) AS s_t_logged_in,
+    CAST(SUM(t_outbound) AS BIGINT) AS s_t_outbound,
+    CAST(SUM(t_outbound_acd) AS BIGINT) AS s_t_outbound_acd,
+    CAST(SUM(t_on_other_acd + t_on_acd) AS BIGINT) AS s_talk_row
+"""
+
+KPI_VALUES_SQL = """\
+    s_n_abandoned + s_n_answered AS received,
+    s_n_answered AS answered,
+    s_n_abandoned AS abandoned,
+    s_n_abandoned_sl1 AS abandoned_5s,
+    s_t_talk // nullif(s_n_answered, 0) AS avg_talk_s,
+    CAST(sign((100 * s_t_hold)) * sign(s_t_talk) * ((200 * abs((100 * s_t_hold)) + abs(s_t_talk)) // nullif(2 * abs(s_t_talk), 0)) AS DOUBLE) / 100 AS hold_pct,
+    s_t_wait_answered // nullif(s_n_answered, 0) AS avg_wait_answered_s,
+    s_t_wait_abandoned // nullif(s_n_abandoned, 0) AS avg_wait_abandoned_s,
+    CAST(sign(s_t_available) * sign(3600) * ((200 * abs(s_t_available) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS available_h,
+    CAST(sign((s_t_on_other_acd + s_t_on_acd)) * sign(3600) * ((200 * abs((s_t_on_other_acd + s_t_on_acd)) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS talk_h,
+    CAST(sign(s_t_dnd) * sign(3600) * ((200 * abs(s_t_dnd) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS dnd_h,
+    CAST(sign(s_t_acw) * sign(3600) * ((200 * abs(s_t_acw) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS acw_h,
+    CAST(sign((s_t_on_non_acd + s_t_not_available)) * sign(3600) * ((200 * abs((s_t_on_non_acd + s_t_not_available)) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS unavailable_h,
+    CAST(sign(s_t_logged_in) * sign(3600) * ((200 * abs(s_t_logged_in) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS logged_in_h,
+    CAST(sign((s_t_available + s_talk_row + s_t_dnd)) * sign(3600) * ((200 * abs((s_t_available + s_talk_row + s_t_dnd)) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS acd_h,
+    CAST(sign((100 * s_t_available)) * sign((s_t_available + s_talk_row + s_t_dnd)) * ((200 * abs((100 * s_t_available)) + abs((s_t_available + s_talk_row + s_t_dnd))) // nullif(2 * abs((s_t_available + s_talk_row + s_t_dnd)), 0)) AS DOUBLE) / 100 AS available_pct,
+    CAST(sign((100 * (s_t_on_other_acd + s_t_on_acd))) * sign((s_t_available + s_talk_row + s_t_dnd)) * ((200 * abs((100 * (s_t_on_other_acd + s_t_on_acd))) + abs((s_t_available + s_talk_row + s_t_dnd))) // nullif(2 * abs((s_t_available + s_talk_row + s_t_dnd)), 0)) AS DOUBLE) / 100 AS talk_pct,
+    CAST(sign((100 * s_t_dnd)) * sign((s_t_available + s_talk_row + s_t_dnd)) * ((200 * abs((100 * s_t_dnd)) + abs((s_t_available + s_talk_row + s_t_dnd))) // nullif(2 * abs((s_t_available + s_talk_row + s_t_dnd)), 0)) AS DOUBLE) / 100 AS dnd_pct,
+    (s_n_outbound - s_n_outbound_acd) AS manual_out_calls,
+    CAST(sign((s_t_outbound - s_t_outbound_acd)) * sign(3600) * ((200 * abs((s_t_outbound - s_t_outbound_acd)) + abs(3600)) // nullif(2 * abs(3600), 0)) AS DOUBLE) / 100 AS manual_out_h,
+    (s_t_outbound - s_t_outbound_acd) // nullif((s_n_outbound - s_n_outbound_acd), 0) AS avg_manual_out_s
+"""
+
+
+HOURLY_KPIS_SQL = f"""\
+WITH sums AS (
+    SELECT date_trunc('hour', interval_start_utc) AS hour_utc, agent, queue,
+{KPI_SUMS_SQL}
+    FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*'
+    GROUP BY ALL
+)
+SELECT CAST(timezone('America/Lima', timezone('UTC', hour_utc)) AS TIMESTAMP) AS hour_local, agent, queue,
+{KPI_VALUES_SQL}
+FROM sums
+"""
+
+QUEUE_HOURLY_KPIS_SQL = f"""\
+WITH sums AS (
+    SELECT date_trunc('hour', interval_start_utc) AS hour_utc, queue,
+{KPI_SUMS_SQL}
+    FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+    GROUP BY ALL
+)
+SELECT CAST(timezone('America/Lima', timezone('UTC', hour_utc)) AS TIMESTAMP) AS hour_local, queue,
+{KPI_VALUES_SQL}
+FROM sums
+"""
+
+AGENT_DAILY_KPIS_SQL = f"""\
+WITH sums AS (
+    SELECT CAST(timezone('America/Lima', timezone('UTC', date_trunc('hour', interval_start_utc))) AS DATE) AS date_local,
+        agent, queue,
+{KPI_SUMS_SQL}
+    FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+    GROUP BY ALL
+)
+SELECT date_local, agent, queue,
+{KPI_VALUES_SQL}
+FROM sums
+"""
+
+ORDER_REPORT_SQL = f"""\
+SELECT * FROM ({HOURLY_KPIS_SQL}) AS kpis
+ORDER BY queue NULLS FIRST, hour_local NULLS FIRST, agent NULLS FIRST
+"""

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuelens.functions.time import ntz_literal
 from queuelens.functions import hour_bucket, local_to_utc, utc_to_local
 from queuelens.settings import LoadSettings
 from queuelens.util import broadcast_if_small
 
 
-def _ts(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+def _ts(value: datetime):
+    return ntz_literal(value)
 
 
 def high_water_marks(target: DataFrame, queues: DataFrame) -> DataFrame:
@@ -105,3 +106,47 @@ def load_lag_by_queue(target: DataFrame, stats: DataFrame, queues: DataFrame, se
         "newest_local",
         F.timestamp_diff("HOUR", F.col("hwm_local"), F.col("newest_local")).alias("lag_hours"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), snapshot settings: zone America/Lima, lookback 2
+# hours, epoch 2025-08-01 05:00 UTC, now 2025-10-31 17:00:00 UTC.
+
+HIGH_WATER_MARKS_SQL = """\
+SELECT q.queue, q.queue_order, max(k.hour_local) AS hwm_local
+FROM queues q LEFT JOIN agent_hour_kpis k ON k.queue = q.queue
+GROUP BY q.queue, q.queue_order
+"""
+
+LOAD_RANGES_SQL = f"""\
+WITH m AS ({HIGH_WATER_MARKS_SQL})
+SELECT queue,
+    CASE WHEN hwm_local IS NULL THEN TIMESTAMP '2025-08-01 05:00:00'
+         ELSE CAST(timezone('UTC', timezone('America/Lima', hwm_local - INTERVAL 2 HOUR)) AS TIMESTAMP) END AS start_utc,
+    TIMESTAMP '2025-10-31 17:00:00' AS end_utc,
+    hwm_local IS NULL AS backfill
+FROM m
+"""
+
+RESTRICT_TO_RANGES_SQL = f"""\
+WITH r AS ({LOAD_RANGES_SQL})
+SELECT s.* FROM interval_stats s
+WHERE EXISTS (SELECT 1 FROM r WHERE r.queue = s.queue AND s.interval_start_utc BETWEEN r.start_utc AND r.end_utc)
+"""
+
+LOCAL_TO_UTC_SQL = """\
+SELECT DISTINCT hour_local, CAST(timezone('UTC', timezone('America/Lima', hour_local)) AS TIMESTAMP) AS hour_utc
+FROM agent_hour_kpis
+"""
+
+LOAD_LAG_BY_QUEUE_SQL = f"""\
+WITH m AS ({HIGH_WATER_MARKS_SQL}),
+n AS (
+    SELECT queue, CAST(timezone('America/Lima', timezone('UTC', date_trunc('hour', max(interval_start_utc)))) AS TIMESTAMP) AS newest_local
+    FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND interval_start_utc <= TIMESTAMP '2025-10-31 17:00:00'
+    GROUP BY queue
+)
+SELECT m.queue, m.hwm_local, n.newest_local, CAST(date_diff('hour', m.hwm_local, n.newest_local) AS BIGINT) AS lag_hours
+FROM m LEFT JOIN n ON n.queue = m.queue
+"""

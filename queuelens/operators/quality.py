@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from queuelens import schema as S
 from queuelens.functions import hour_bucket, strip_space, utc_to_local
+from queuelens.functions.text import sql_strip
 from queuelens.operators.filters import filter_queues, total_rows_condition
 from queuelens.operators.keys import near_offset_change
-from queuelens.operators.kpis import hourly_kpis_with_source
+from queuelens.operators.kpis import HOURLY_KPIS_SQL, hourly_kpis_with_source
+from queuelens.plans.loads import CLEANED_BATCH_CTE, NOT_STORED
 from queuelens.util import broadcast_if_small, null_safe_key_condition
 
 _KEY5 = ("interval_start_utc", "agent", "queue", "hkey3", "hkey4")
@@ -175,3 +177,118 @@ def local_hour_collisions(stats: DataFrame, zone: str) -> DataFrame:
 def hourly_kpis_in_zone(stats: DataFrame, zone: str) -> DataFrame:
     """Hourly KPIs of total rows in ``zone`` with their UTC hour (for collision checks)."""
     return hourly_kpis_with_source(stats.where(total_rows_condition()), zone)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), snapshot settings: zone America/Lima, lookback 2 hours.
+
+
+def _stale_diff(c: str) -> str:
+    a, b = (f"round(t.{c}, 2)", f"round(c.{c}, 2)") if c in S.DOUBLE_KPIS else (f"t.{c}", f"c.{c}")
+    return f"CASE WHEN {a} IS DISTINCT FROM {b} THEN '{c}' END"
+
+
+_STALE_DIFFS = "        [" + ", ".join(_stale_diff(c) for c in S.KPI_COLUMNS) + "] AS diffs"
+
+LATE_ROWS_SQL = """\
+SELECT interval_start_utc, agent, queue, written_utc,
+    CAST(date_diff('second', date_trunc('hour', interval_start_utc) + INTERVAL 1 HOUR, written_utc) AS BIGINT) AS late_s
+FROM interval_stats
+WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+  AND written_utc > date_trunc('hour', interval_start_utc) + INTERVAL 3 HOUR
+"""
+
+SOURCE_REPEATED_ROWS_SQL = """\
+SELECT *, CAST(count(*) AS BIGINT) AS copies FROM interval_stats GROUP BY ALL HAVING count(*) > 1
+"""
+
+SOURCE_REVISIONS_SQL = """\
+WITH v AS (
+    SELECT interval_start_utc, agent, queue, hkey3, hkey4,
+        count(*) AS n, min(written_utc) AS first_w, max(written_utc) AS last_w
+    FROM interval_stats
+    GROUP BY interval_start_utc, agent, queue, hkey3, hkey4, n_answered, n_abandoned, n_abandoned_sl1, n_outbound,
+        n_outbound_acd, t_talk, t_hold, t_wait_answered, t_wait_abandoned, t_available, t_on_acd, t_on_other_acd,
+        t_dnd, t_acw, t_on_non_acd, t_not_available, t_logged_in, t_outbound, t_outbound_acd
+)
+SELECT interval_start_utc, agent, queue, hkey3, hkey4, CAST(count(*) AS BIGINT) AS versions, CAST(sum(n) AS BIGINT) AS rows,
+    min(first_w) AS first_written_utc, max(last_w) AS last_written_utc
+FROM v GROUP BY ALL HAVING count(*) >= 2
+"""
+
+TARGET_REPEATED_KEYS_SQL = """\
+SELECT hour_local, agent, queue, CAST(count(*) AS BIGINT) AS copies,
+    min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM agent_hour_kpis GROUP BY ALL HAVING count(*) > 1
+"""
+
+UNCONFIGURED_QUEUES_SQL = f"""\
+WITH g AS (
+    SELECT queue, CAST(count(*) AS BIGINT) AS rows, min(interval_start_utc) AS first_interval_utc,
+        max(interval_start_utc) AS last_interval_utc
+    FROM interval_stats WHERE queue IS NOT NULL AND queue NOT IN (SELECT queue FROM queues) GROUP BY queue
+),
+n AS (
+    SELECT lower({sql_strip('queue')}) AS norm, arg_min(queue, queue_order) AS near FROM queues GROUP BY 1
+)
+SELECT g.queue, g.rows, g.first_interval_utc, g.last_interval_utc, n.near
+FROM g LEFT JOIN n ON lower({sql_strip('g.queue')}) = n.norm
+"""
+
+KPI_OUTLIERS_SQL = f"""\
+WITH k AS ({HOURLY_KPIS_SQL})
+SELECT hour_local, agent, queue, 'talk_pct_over_100' AS reason FROM k WHERE talk_pct > 100
+UNION ALL
+SELECT hour_local, agent, queue, 'negative_manual_out' FROM k WHERE manual_out_calls < 0 OR manual_out_h < 0
+UNION ALL
+SELECT hour_local, agent, queue, 'logged_in_over_hour' FROM k WHERE logged_in_h > 1
+UNION ALL
+SELECT hour_local, agent, queue, 'negative_counter' FROM k
+WHERE received < 0 OR answered < 0 OR abandoned < 0 OR abandoned_5s < 0
+"""
+
+LOCAL_HOUR_COLLISIONS_SQL = """\
+WITH h AS (
+    SELECT DISTINCT date_trunc('hour', interval_start_utc) AS hour_utc, agent, queue
+    FROM interval_stats WHERE hkey3 = '*' AND hkey4 = '*'
+),
+l AS (
+    SELECT CAST(timezone('Europe/Madrid', timezone('UTC', hour_utc)) AS TIMESTAMP) AS hour_local, agent, queue, hour_utc FROM h
+)
+SELECT hour_local, agent, queue, list_sort(list(hour_utc)) AS utc_hours, min(hour_utc) AS kept_utc
+FROM l GROUP BY ALL HAVING count(*) >= 2
+"""
+
+STALE_STORED_HOURS_SQL = f"""\
+WITH batch_rows AS (
+    SELECT * FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+      AND interval_start_utc BETWEEN TIMESTAMP '2025-08-01 05:00:00' AND TIMESTAMP '2025-10-31 17:00:00'
+),
+{CLEANED_BATCH_CTE},
+j AS (
+    SELECT t.*, c.hour_local IS NULL AS missing_source,
+{_STALE_DIFFS}
+    FROM agent_hour_kpis t LEFT JOIN cleaned c
+      ON t.hour_local = c.hour_local AND t.agent IS NOT DISTINCT FROM c.agent AND t.queue IS NOT DISTINCT FROM c.queue
+)
+SELECT hour_local, agent, queue, loaded_at, missing_source,
+    CASE WHEN missing_source THEN []::VARCHAR[] ELSE list_filter(diffs, lambda x: x IS NOT NULL) END AS differing
+FROM j
+WHERE missing_source OR len(list_filter(diffs, lambda x: x IS NOT NULL)) > 0
+"""
+
+TARGET_GAPS_SQL = f"""\
+WITH batch_rows AS (
+    SELECT * FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+      AND interval_start_utc BETWEEN TIMESTAMP '2025-08-01 05:00:00' AND TIMESTAMP '2025-10-31 17:00:00'
+),
+{CLEANED_BATCH_CTE},
+marks AS (
+    SELECT q.queue, max(k.hour_local) AS hwm_local FROM queues q JOIN agent_hour_kpis k ON k.queue = q.queue GROUP BY q.queue
+)
+SELECT c.hour_local, c.agent, c.queue, c.received
+FROM cleaned c JOIN marks m ON c.queue = m.queue AND c.hour_local < m.hwm_local - INTERVAL 2 HOUR
+WHERE {NOT_STORED}
+"""

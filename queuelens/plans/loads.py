@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens import schema as S
+from queuelens.functions.text import sql_clean_key, sql_strip
+from queuelens.functions.time import ntz_literal
 from queuelens.operators.cleaning import clean_keys
 from queuelens.operators.filters import filter_agents, total_rows_condition
 from queuelens.operators.keys import first_row_per_key, flag_stored, new_rows
-from queuelens.operators.kpis import hourly_kpis_with_source
+from queuelens.operators.kpis import KPI_SUMS_SQL, KPI_VALUES_SQL, hourly_kpis_with_source
 from queuelens.operators.marks import high_water_marks, load_ranges, range_bounds, restrict_to_ranges
 from queuelens.settings import LoadSettings
 from queuelens.sources.kpi_table import KpiTable, append_per_queue
@@ -67,7 +69,7 @@ def stored_since(target: DataFrame, start_utc: datetime | None, zone: str) -> Da
     if start_utc is None:
         return target
     bound = start_utc - timedelta(days=1)
-    return target.where(F.col("hour_local") >= F.lit(bound).cast("timestamp_ntz"))
+    return target.where(F.col("hour_local") >= ntz_literal(bound))
 
 
 @dataclass
@@ -173,3 +175,125 @@ def run_load(
     target = table.read(spark)
     flagged, ranges, _ = plan_load(stats, target, queues, settings, allow_list)
     return execute_load(spark, flagged, ranges, table)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the loads, with the snapshot settings: zone
+# America/Lima, lookback 2 hours, epoch 2025-08-01 00:00 local (05:00 UTC),
+# now 2025-10-31 17:00:00 UTC.  ``loaded_at`` is left out: it is the write time.
+
+_KPI_NAMES = ", ".join(S.KPI_COLUMNS)
+
+ROSTER_IDS_CTE = f"""\
+roster_lines AS (
+    SELECT line_no, {sql_strip('line')} AS agent FROM agent_roster
+),
+roster AS (
+    SELECT line_no, agent FROM roster_lines WHERE agent <> ''
+    UNION ALL
+    SELECT NULL, 'POOLTEMP' WHERE NOT EXISTS (SELECT 1 FROM roster_lines WHERE agent <> '')
+)"""
+
+INCREMENTAL_RANGES_CTE = """\
+marks AS (
+    SELECT q.queue, q.queue_order, max(k.hour_local) AS hwm_local
+    FROM queues q LEFT JOIN agent_hour_kpis k ON k.queue = q.queue
+    GROUP BY q.queue, q.queue_order
+),
+ranges AS (
+    SELECT queue,
+        CASE WHEN hwm_local IS NULL THEN TIMESTAMP '2025-08-01 05:00:00'
+             ELSE CAST(timezone('UTC', timezone('America/Lima', hwm_local - INTERVAL 2 HOUR)) AS TIMESTAMP) END AS start_utc,
+        TIMESTAMP '2025-10-31 17:00:00' AS end_utc,
+        hwm_local IS NULL AS backfill
+    FROM marks
+)"""
+
+CLEANED_BATCH_CTE = f"""\
+batch_sums AS (
+    SELECT date_trunc('hour', interval_start_utc) AS hour_utc, agent, queue,
+{KPI_SUMS_SQL}
+    FROM batch_rows
+    GROUP BY ALL
+),
+batch_kpis AS (
+    SELECT CAST(timezone('America/Lima', timezone('UTC', hour_utc)) AS TIMESTAMP) AS hour_local, hour_utc,
+        agent AS agent_raw, queue AS queue_raw,
+        {sql_clean_key('agent')} AS agent, {sql_clean_key('queue')} AS queue,
+{KPI_VALUES_SQL}
+    FROM batch_sums
+),
+batch_ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY hour_local, agent, queue
+        ORDER BY hour_utc, agent_raw NULLS FIRST, queue_raw NULLS FIRST) AS rn
+    FROM batch_kpis
+),
+cleaned AS (
+    SELECT hour_local, agent, queue, {_KPI_NAMES} FROM batch_ranked WHERE rn = 1
+)"""
+
+NOT_STORED = """\
+NOT EXISTS (
+    SELECT 1 FROM agent_hour_kpis k
+    WHERE k.hour_local = c.hour_local AND k.agent IS NOT DISTINCT FROM c.agent AND k.queue IS NOT DISTINCT FROM c.queue
+)"""
+
+BACKFILL_ROWS_SQL = f"""\
+WITH batch_rows AS (
+    SELECT * FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+      AND interval_start_utc BETWEEN TIMESTAMP '2025-08-01 05:00:00' AND TIMESTAMP '2025-10-31 17:00:00'
+),
+{CLEANED_BATCH_CTE}
+SELECT * FROM cleaned
+"""
+
+NEW_ROWS_SQL = f"""\
+WITH batch_rows AS (
+    SELECT * FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+      AND interval_start_utc BETWEEN TIMESTAMP '2025-08-01 05:00:00' AND TIMESTAMP '2025-10-31 17:00:00'
+),
+{CLEANED_BATCH_CTE}
+SELECT * FROM cleaned c WHERE {NOT_STORED}
+"""
+
+
+def _allow_listed_load_sql(end_bound: str) -> str:
+    return f"""\
+WITH {ROSTER_IDS_CTE},
+{INCREMENTAL_RANGES_CTE},
+batch_rows AS (
+    SELECT s.* FROM interval_stats s JOIN ranges r ON s.queue = r.queue
+    WHERE s.hkey3 = '*' AND s.hkey4 = '*'
+      AND s.interval_start_utc >= r.start_utc AND {end_bound}
+      AND s.agent IN (SELECT agent FROM roster)
+),
+{CLEANED_BATCH_CTE}
+SELECT * FROM cleaned c WHERE {NOT_STORED}
+"""
+
+
+INCREMENTAL_LOAD_ROWS_SQL = _allow_listed_load_sql("s.interval_start_utc <= r.end_utc")
+CLOSED_HOURS_LOAD_ROWS_SQL = _allow_listed_load_sql("s.interval_start_utc < TIMESTAMP '2025-10-31 17:00:00'")
+
+LOAD_AUDIT_SQL = f"""\
+WITH {ROSTER_IDS_CTE},
+{INCREMENTAL_RANGES_CTE},
+batch_rows AS (
+    SELECT s.* FROM interval_stats s JOIN ranges r ON s.queue = r.queue
+    WHERE s.hkey3 = '*' AND s.hkey4 = '*'
+      AND s.interval_start_utc BETWEEN r.start_utc AND r.end_utc
+      AND s.agent IN (SELECT agent FROM roster)
+),
+{CLEANED_BATCH_CTE},
+flagged AS (SELECT c.queue, {NOT_STORED} AS is_new FROM cleaned c)
+SELECT r.queue,
+    CAST(count(f.queue) AS BIGINT) AS rows_read,
+    CAST(count(f.queue) FILTER (WHERE f.is_new) AS BIGINT) AS inserted,
+    CAST(count(f.queue) FILTER (WHERE NOT f.is_new) AS BIGINT) AS skipped,
+    r.backfill
+FROM ranges r LEFT JOIN flagged f ON f.queue = r.queue
+GROUP BY r.queue, r.backfill
+"""

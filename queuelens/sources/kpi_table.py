@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens import schema as S
+from queuelens.functions.time import ntz_literal
 from queuelens.sources.tables import _path_exists, read_declared
 
 PARTITION_COLUMN = "date_local"
@@ -57,7 +58,7 @@ class KpiTable:
         for p in parts[1:]:
             out = out.unionByName(p)
         if min_hour_local is not None:
-            out = out.where(F.col("hour_local") >= F.lit(min_hour_local).cast("timestamp_ntz"))
+            out = out.where(F.col("hour_local") >= ntz_literal(min_hour_local))
         return out
 
     def read_appended(self, spark: SparkSession) -> DataFrame:

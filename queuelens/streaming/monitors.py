@@ -107,3 +107,17 @@ def run_queue_hour_volume_stream(spark: SparkSession, path: str, queues: DataFra
     return latest_per_key(
         spark, f"{folder}/changes", ["hour_local", "queue"], ["received", "answered", "abandoned", "rows"], QUEUE_HOUR_VOLUME
     )
+
+
+# Reference SQL (DuckDB) of the volume monitor's final view, zone America/Lima.
+STREAM_QUEUE_HOUR_VOLUME_SQL = """\
+SELECT CAST(timezone('America/Lima', timezone('UTC', date_trunc('hour', interval_start_utc))) AS TIMESTAMP) AS hour_local,
+    queue,
+    CAST(sum(n_abandoned) + sum(n_answered) AS BIGINT) AS received,
+    CAST(sum(n_answered) AS BIGINT) AS answered,
+    CAST(sum(n_abandoned) AS BIGINT) AS abandoned,
+    CAST(count(*) AS BIGINT) AS rows
+FROM interval_stats
+WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+GROUP BY date_trunc('hour', interval_start_utc), queue
+"""
