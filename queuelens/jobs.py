@@ -419,8 +419,8 @@ def append_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one queue's recomputed rows to a copy of the KPI table and read the table back."""
     ds = Dataset(spark, data_dir)
     table = _fresh_table(spark, ds)
-    rows = _backfill_rows(ds, settings(spark)).where(F.col("queue") == F.lit(APPEND_QUEUE))
-    append_per_queue(_stage_rows(spark, rows), table, [APPEND_QUEUE])
+    rows = _stage_rows(spark, _backfill_rows(ds, settings(spark)).where(F.col("queue") == F.lit(APPEND_QUEUE)))
+    append_per_queue(rows, table, [] if rows.isEmpty() else [APPEND_QUEUE])
     return table.read(spark)
 
 

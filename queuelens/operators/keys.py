@@ -34,8 +34,14 @@ def first_row_per_key(kpis: DataFrame, zone: str, lead_order: str | None = None)
     Rows can only share a key when cleaning turned a key to NULL or when the
     zone's clock moved back, so only those rows go through the window; every
     other row passes straight on and the batch is not shuffled a second time.
+    When the rows come from an aggregation (a ``source_rows`` column), the
+    split is guarded by that aggregate output: the optimizer then cannot push
+    the split below the aggregation, and both branches share one scan and
+    one exchange instead of reading the input twice.
     """
     candidate = F.col("agent").isNull() | F.col("queue").isNull() | near_offset_change(F.col("hour_utc"), zone)
+    if "source_rows" in kpis.columns:
+        candidate = F.when(F.col("source_rows") > 0, candidate).otherwise(F.lit(True))
     marked = kpis.withColumn("_candidate", candidate)
     unique = marked.where(~F.col("_candidate"))
     shared = marked.where(F.col("_candidate"))

@@ -62,13 +62,21 @@ def kpi_columns() -> list[Column]:
     ]
 
 
-def aggregate_kpis(rows: DataFrame, group_by: list[Column | str], keep: list[Column | str]) -> DataFrame:
-    """Group ``rows`` and derive the 21 KPIs; ``keep`` selects the output key columns."""
-    return rows.groupBy(*group_by).agg(*kpi_sums()).select(*keep, *kpi_columns())
+def aggregate_kpis(
+    rows: DataFrame, group_by: list[Column | str], keep: list[Column | str], count_rows: bool = False
+) -> DataFrame:
+    """Group ``rows`` and derive the 21 KPIs; ``keep`` selects the output key columns.
+
+    With ``count_rows`` the output also carries ``source_rows``, the group's
+    input row count.
+    """
+    aggs = kpi_sums() + ([F.count(F.lit(1)).alias("source_rows")] if count_rows else [])
+    kept = list(keep) + (["source_rows"] if count_rows else [])
+    return rows.groupBy(*group_by).agg(*aggs).select(*kept, *kpi_columns())
 
 
 def hourly_kpis_with_source(stats: DataFrame, zone: str) -> DataFrame:
-    """Hourly KPI rows plus the UTC hour they came from (``hour_utc``).
+    """Hourly KPI rows plus the UTC hour they came from (``hour_utc``) and ``source_rows``.
 
     Expects rows already restricted to total rows.  Groups by
     (UTC hour, agent, queue) exactly as stored: text is compared exactly and a
@@ -79,6 +87,7 @@ def hourly_kpis_with_source(stats: DataFrame, zone: str) -> DataFrame:
         bucketed,
         ["hour_utc", "agent", "queue"],
         [utc_to_local(F.col("hour_utc"), zone).alias("hour_local"), "agent", "queue", "hour_utc"],
+        count_rows=True,
     )
 
 

@@ -9,9 +9,9 @@ One load, for every configured queue at once:
 4. hourly KPIs (one hash aggregation with a map-side partial step);
 5. key cleaning and one row per key;
 6. the stored-key check, null-safe, against the stored dates the batch can hit;
-7. staging of the flagged batch (cuts the lineage, so the audit and the
-   per-queue commits read files instead of recomputing the plan);
-8. one append commit per queue with its load time.
+7. the per-queue audit, counted on the persisted batch before any write;
+8. one append commit per queue with its load time, the commits running
+   as concurrent Spark jobs.
 
 Stored rows are never updated (first write wins), so a rerun with the same
 ``now`` inserts nothing, and a restart after an outage catches up from the
@@ -23,8 +23,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from queuelens import schema as S
 from queuelens.functions.text import sql_clean_key, sql_strip
@@ -72,6 +74,17 @@ def stored_since(target: DataFrame, start_utc: datetime | None, zone: str) -> Da
     return target.where(F.col("hour_local") >= ntz_literal(bound))
 
 
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("queue", T.StringType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("inserted", T.LongType()),
+        T.StructField("skipped", T.LongType()),
+        T.StructField("backfill", T.BooleanType()),
+    ]
+)
+
+
 @dataclass
 class LoadResult:
     """What a load did: rows appended, per-queue audit, ranges used and commit status."""
@@ -146,11 +159,20 @@ def execute_load(
     ranges: DataFrame,
     table: KpiTable,
 ) -> LoadResult:
-    """Stage the flagged batch, compute the audit, then append new rows per queue."""
-    staged = stage(spark, flagged, "batch", partition_by="queue")
-    audit = stage(spark, audit_from_flagged(staged, ranges), "audit")
-    to_write = [r["queue"] for r in audit.where(F.col("inserted") > 0).select("queue").collect()]
-    commits = append_per_queue(staged.where(F.col("is_new")).drop("is_new"), table, sorted(to_write))
+    """Compute the audit from the flagged batch, then append new rows with one commit per queue.
+
+    The batch is persisted (memory, spilling to disk) so that the audit and
+    the commits read it once; a lost executor's blocks are recomputed from
+    the plan.  The audit is taken before anything is written.
+    """
+    batch = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        audit_rows = audit_from_flagged(batch, ranges).collect()
+        audit = spark.createDataFrame(audit_rows, AUDIT_SCHEMA)
+        to_write = sorted(r["queue"] for r in audit_rows if r["inserted"] > 0)
+        commits = append_per_queue(batch.where(F.col("is_new")).drop("is_new"), table, to_write)
+    finally:
+        batch.unpersist()
     return LoadResult(inserted=appended_by(spark, table, commits), audit=audit, ranges=ranges, commits=commits)
 
 

@@ -1,25 +1,42 @@
 """The append-only hourly KPI table.
 
 Rows are written once and never updated or deleted.  Loads append Parquet
-files partitioned by ``date_local`` (the local date of ``hour_local``) so that
-the stored-key check of an incremental load reads only the dates it loads.
+files under ``queue_key=<hash of the queue>/``: each queue's commit writes its
+own folder, so commits of different queues never share a temporary directory
+and can run at the same time.  Each commit range-partitions its rows on
+``hour_local`` and sorts them, so every file covers a narrow span of hours;
+the stored-key check of an incremental load filters on ``hour_local`` and the
+Parquet reader skips row groups outside the loaded span from their
+statistics, without a folder per date (which would split a backfill into one
+small file per queue and day).
 A table may start from read-only snapshots (``seed_paths``) written by earlier
 systems; their rows count as stored.
 """
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from queuelens import schema as S
 from queuelens.functions.time import ntz_literal
 from queuelens.sources.tables import _path_exists, read_declared
 
-PARTITION_COLUMN = "date_local"
+QUEUE_PARTITION = "queue_key"
+STORED_LAYOUT = T.StructType([*S.KPI_TABLE.fields, T.StructField(QUEUE_PARTITION, T.StringType())])
+
+
+def queue_key(queue: str | None) -> str:
+    """Folder key of a queue: a hash, so any queue text makes a safe folder name."""
+    if queue is None:
+        return "none"
+    return hashlib.sha1(queue.encode("utf-8")).hexdigest()[:16]
 
 
 def empty_kpi_table(spark: SparkSession) -> DataFrame:
@@ -43,15 +60,12 @@ class KpiTable:
     def read(self, spark: SparkSession, min_hour_local: datetime | None = None) -> DataFrame:
         """All stored rows, optionally only those at or after ``min_hour_local``.
 
-        The bound prunes ``date_local`` partitions of appended rows and lets
-        the seed scans skip row groups.
+        The bound is pushed to the Parquet scans, which skip row groups whose
+        hours all lie before it.
         """
         parts = [scan_kpi_table(spark, p) for p in self.seed_paths]
         if _path_exists(spark, self.path):
-            appended = spark.read.schema(S.KPI_TABLE).parquet(self.path)
-            if min_hour_local is not None:
-                appended = appended.where(F.col(PARTITION_COLUMN) >= F.lit(min_hour_local.date()))
-            parts.append(appended.select(*S.KPI_TABLE_COLUMNS))
+            parts.append(spark.read.schema(STORED_LAYOUT).parquet(self.path).select(*S.KPI_TABLE_COLUMNS))
         if not parts:
             return empty_kpi_table(spark)
         out = parts[0]
@@ -65,35 +79,51 @@ class KpiTable:
         """Only the rows appended to ``path`` (empty when nothing was appended)."""
         if not _path_exists(spark, self.path):
             return empty_kpi_table(spark)
-        return spark.read.schema(S.KPI_TABLE).parquet(self.path).select(*S.KPI_TABLE_COLUMNS)
+        return spark.read.schema(STORED_LAYOUT).parquet(self.path).select(*S.KPI_TABLE_COLUMNS)
 
 
-def append_kpis(rows: DataFrame, table: KpiTable, loaded_at: datetime | None = None) -> datetime | None:
-    """Append KPI rows in one commit, stamped with ``loaded_at`` (default: now, UTC).
+def append_kpis(
+    rows: DataFrame,
+    table: KpiTable,
+    queue: str | None,
+    loaded_at: datetime | None = None,
+    known_non_empty: bool = False,
+) -> datetime | None:
+    """Append one queue's KPI rows in one commit, stamped with ``loaded_at`` (default: now, UTC).
 
     Stored rows are never touched.  Empty input writes nothing and returns
-    None; otherwise returns the load time written.
+    None; otherwise returns the load time written.  Rows are range-partitioned
+    and sorted on ``hour_local``, so each file covers a narrow span of hours.
     """
-    if rows.isEmpty():
+    folder = queue_key(queue)
+    rows = rows.where(F.col("queue").eqNullSafe(F.lit(queue).cast("string")))
+    if not known_non_empty and rows.isEmpty():
         return None
     stamp = loaded_at or datetime.now(timezone.utc)
     out = rows.select(*S.KPI_ROW_COLUMNS).withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
-    out = out.withColumn(PARTITION_COLUMN, F.to_date("hour_local"))
-    out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(table.path)
+    out = out.repartitionByRange("hour_local").sortWithinPartitions("hour_local")
+    out.write.mode("append").parquet(f"{table.path}/{QUEUE_PARTITION}={folder}")
     return stamp
 
 
-def append_per_queue(rows: DataFrame, table: KpiTable, queues: list[str | None]) -> dict[str | None, dict]:
+def append_per_queue(
+    rows: DataFrame, table: KpiTable, queues: list[str | None], parallelism: int = 8
+) -> dict[str | None, dict]:
     """Append ``rows`` with one commit per queue; a failing queue does not stop the others.
 
-    ``rows`` should be staged (read from files), since it is filtered once per
-    queue.  Returns ``{queue: {"loaded_at": ..., "error": ...}}``.
+    ``queues`` lists the queues known to have rows.  The commits run as
+    concurrent Spark jobs, so a load costs about one write, not one per queue.
+    ``rows`` should be persisted or staged, since every commit filters it.
+    Returns ``{queue: {"loaded_at": ..., "error": ...}}``.
     """
-    status: dict[str | None, dict] = {}
-    for q in queues:
+
+    def commit(q):
         try:
-            stamp = append_kpis(rows.where(F.col("queue").eqNullSafe(F.lit(q).cast("string"))), table)
-            status[q] = {"loaded_at": stamp, "error": None}
+            return q, {"loaded_at": append_kpis(rows, table, q, known_non_empty=True), "error": None}
         except Exception as exc:  # one queue's failure is reported, the rest load
-            status[q] = {"loaded_at": None, "error": f"{type(exc).__name__}: {exc}"}
-    return status
+            return q, {"loaded_at": None, "error": f"{type(exc).__name__}: {exc}"}
+
+    if not queues:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(queues)))) as pool:
+        return dict(pool.map(commit, queues))
