@@ -45,6 +45,7 @@ from queuelens.operators.kpis import (
     hourly_kpis_with_source,
     order_report as order_report_op,
     queue_hourly_kpis as queue_hourly_kpis_op,
+    report_labels as report_labels_op,
 )
 from queuelens.operators.marks import (
     high_water_marks as high_water_marks_op,
@@ -69,6 +70,7 @@ from queuelens.sources.kpi_table import KpiTable, append_per_queue, scan_kpi_tab
 from queuelens.sources.roster import load_roster as load_roster_src, save_roster as save_roster_src
 from queuelens.sources.tables import Dataset
 from queuelens.streaming import monitors
+from queuelens.streaming.hourly import start_hourly_kpis_stream
 from queuelens.util import fresh_dir
 
 _DEFAULTS = {
@@ -468,3 +470,22 @@ def stream_queue_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.run_queue_hour_volume_stream(
         spark, ds.path("interval_stats"), ds.queues(), settings(spark).zone, fresh_dir(spark, "stream")
     )
+
+
+def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a copy of the KPI table current from the counters read as a stream.
+
+    Runs the streaming upkeep over everything available now and returns the
+    rows it appended (hours whose window the watermark has closed).
+    """
+    ds = Dataset(spark, data_dir)
+    table = _fresh_table(spark, ds)
+    stream = monitors.read_counter_stream(spark, ds.path("interval_stats"))
+    query = start_hourly_kpis_stream(spark, stream, ds.queues(), table, fresh_dir(spark, "stream-checkpoint"), settings(spark))
+    query.awaitTermination()
+    return table.read_appended(spark)
+
+
+def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly KPIs under the legacy report's column labels, in report order."""
+    return report_labels_op(hourly_kpis(spark, data_dir))
