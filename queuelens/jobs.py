@@ -369,8 +369,8 @@ def load_all_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KpiTable(fresh_dir(spark, "kpis"), (ds.kpi_table_path(),))
     rows = load_rows_from_responses(ds.query_responses(), table.read(spark), ds.queues(), settings(spark).zone)
     staged = _stage_rows(spark, rows)
-    queues = [r["queue"] for r in staged.select("queue").distinct().collect()]
-    append_per_queue(staged, table, sorted(queues, key=lambda q: (q is not None, q or "")))
+    counts = {r["queue"]: r["n"] for r in staged.groupBy("queue").agg(F.count(F.lit(1)).alias("n")).collect()}
+    append_per_queue(staged, table, dict(sorted(counts.items(), key=lambda kv: (kv[0] is not None, kv[0] or ""))))
     return table.read_appended(spark)
 
 
@@ -422,7 +422,7 @@ def append_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     table = _fresh_table(spark, ds)
     rows = _stage_rows(spark, _backfill_rows(ds, settings(spark)).where(F.col("queue") == F.lit(APPEND_QUEUE)))
-    append_per_queue(rows, table, [] if rows.isEmpty() else [APPEND_QUEUE])
+    append_per_queue(rows, table, [APPEND_QUEUE])
     return table.read(spark)
 
 

@@ -169,7 +169,7 @@ def execute_load(
     try:
         audit_rows = audit_from_flagged(batch, ranges).collect()
         audit = spark.createDataFrame(audit_rows, AUDIT_SCHEMA)
-        to_write = sorted(r["queue"] for r in audit_rows if r["inserted"] > 0)
+        to_write = {r["queue"]: r["inserted"] for r in sorted(audit_rows, key=lambda r: r["queue"]) if r["inserted"] > 0}
         commits = append_per_queue(batch.where(F.col("is_new")).drop("is_new"), table, to_write)
     finally:
         batch.unpersist()

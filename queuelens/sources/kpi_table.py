@@ -82,44 +82,58 @@ class KpiTable:
         return spark.read.schema(STORED_LAYOUT).parquet(self.path).select(*S.KPI_TABLE_COLUMNS)
 
 
+# Rows per written file: about 200 MB of KPI rows.
+ROWS_PER_FILE = 1_000_000
+
+
 def append_kpis(
     rows: DataFrame,
     table: KpiTable,
     queue: str | None,
     loaded_at: datetime | None = None,
-    known_non_empty: bool = False,
+    row_count: int | None = None,
 ) -> datetime | None:
     """Append one queue's KPI rows in one commit, stamped with ``loaded_at`` (default: now, UTC).
 
     Stored rows are never touched.  Empty input writes nothing and returns
-    None; otherwise returns the load time written.  Rows are range-partitioned
-    and sorted on ``hour_local``, so each file covers a narrow span of hours.
+    None; otherwise returns the load time written.  ``row_count`` (the
+    queue's rows, when the caller already counted them) sizes the write: up to
+    ``ROWS_PER_FILE`` rows go to one sorted file, more are range-partitioned on
+    ``hour_local`` into that many files, so each file covers a narrow span of
+    hours and the file count grows with the data.
     """
     folder = queue_key(queue)
     rows = rows.where(F.col("queue").eqNullSafe(F.lit(queue).cast("string")))
-    if not known_non_empty and rows.isEmpty():
+    if row_count is None:
+        row_count = rows.count()
+    if row_count == 0:
         return None
     stamp = loaded_at or datetime.now(timezone.utc)
     out = rows.select(*S.KPI_ROW_COLUMNS).withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
-    out = out.repartitionByRange("hour_local").sortWithinPartitions("hour_local")
+    files = -(-row_count // ROWS_PER_FILE)
+    out = out.coalesce(1) if files == 1 else out.repartitionByRange(files, "hour_local")
+    out = out.sortWithinPartitions("hour_local")
     out.write.mode("append").parquet(f"{table.path}/{QUEUE_PARTITION}={folder}")
     return stamp
 
 
 def append_per_queue(
-    rows: DataFrame, table: KpiTable, queues: list[str | None], parallelism: int = 8
+    rows: DataFrame, table: KpiTable, queues, parallelism: int = 8
 ) -> dict[str | None, dict]:
     """Append ``rows`` with one commit per queue; a failing queue does not stop the others.
 
-    ``queues`` lists the queues known to have rows.  The commits run as
-    concurrent Spark jobs, so a load costs about one write, not one per queue.
-    ``rows`` should be persisted or staged, since every commit filters it.
-    Returns ``{queue: {"loaded_at": ..., "error": ...}}``.
+    ``queues`` lists the queues to commit, or maps each to its row count when
+    the caller knows it.  The commits run as concurrent Spark jobs, so a load
+    costs about one write, not one per queue.  ``rows`` should be persisted or
+    staged, since every commit filters it.  Returns
+    ``{queue: {"loaded_at": ..., "error": ...}}``.
     """
+    counts = dict(queues) if isinstance(queues, dict) else {q: None for q in queues}
+    queues = list(counts)
 
     def commit(q):
         try:
-            return q, {"loaded_at": append_kpis(rows, table, q, known_non_empty=True), "error": None}
+            return q, {"loaded_at": append_kpis(rows, table, q, row_count=counts[q]), "error": None}
         except Exception as exc:  # one queue's failure is reported, the rest load
             return q, {"loaded_at": None, "error": f"{type(exc).__name__}: {exc}"}
 

@@ -78,8 +78,8 @@ def start_hourly_kpis_stream(
         flagged = flag_stored(rows, table.read(spark)).persist()
         try:
             new = flagged.where(F.col("is_new")).drop("is_new")
-            queues_with_rows = [r["queue"] for r in new.select("queue").distinct().collect()]
-            failed = {q: c for q, c in append_per_queue(new, table, queues_with_rows).items() if c["error"]}
+            counts = {r["queue"]: r["n"] for r in new.groupBy("queue").agg(F.count(F.lit(1)).alias("n")).collect()}
+            failed = {q: c for q, c in append_per_queue(new, table, counts).items() if c["error"]}
             if failed:
                 raise RuntimeError(f"batch {batch_id}: commits failed for {sorted(map(str, failed))}")
         finally:

@@ -39,6 +39,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext's checkpoint folder below the work root when it has none.
+
+    ``DataFrame.checkpoint`` writes there; a session that only names
+    ``spark.checkpoint.dir`` at run time would otherwise have no folder.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below :func:`work_root` for one run's output."""
     return f"{work_root(spark)}/queuelens/{purpose}-{uuid.uuid4().hex[:12]}"
