@@ -23,7 +23,7 @@ NOW = "TIMESTAMP '2025-10-31 17:00:00'"
 
 
 def sequential_model(folder: str, scope: str):
-    """Visit queues in order as the original job does, one range query per queue."""
+    """Visit queues in order, one range query per queue, growing the roster queue by queue."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
