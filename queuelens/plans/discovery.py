@@ -27,6 +27,19 @@ from queuelens.plans.loads import LoadResult, execute_load, plan_load
 from queuelens.settings import LoadSettings
 from queuelens.sources.kpi_table import KpiTable
 from queuelens.sources.roster import save_roster
+from queuelens.util import fresh_dir
+
+
+def stage_small(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` below the work root, release its cache and read it back.
+
+    The alert pairs are used after the load; reading them from files keeps
+    them stable and frees the cached copy.
+    """
+    path = fresh_dir(spark, "alerts")
+    df.write.parquet(path)
+    df.unpersist()
+    return spark.read.parquet(path)
 
 SCOPES = ("first_queue", "all_queues")
 
@@ -82,6 +95,7 @@ def run_discovery_load(
     target = table.read(spark)
     flagged, ranges, new_pairs, _ = discovery_rows(stats, target, queues, roster, settings, scope)
     loaded = execute_load(spark, flagged, ranges, table)
+    new_pairs = stage_small(spark, new_pairs)
     failed = [q for q, c in loaded.commits.items() if c["error"]]
     if failed:
         raise RuntimeError(f"rows of queues {failed} were not written; the roster is left unchanged")

@@ -173,6 +173,7 @@ def execute_load(
         commits = append_per_queue(batch.where(F.col("is_new")).drop("is_new"), table, to_write)
     finally:
         batch.unpersist()
+        ranges.unpersist()
     return LoadResult(inserted=appended_by(spark, table, commits), audit=audit, ranges=ranges, commits=commits)
 
 

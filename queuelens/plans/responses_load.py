@@ -39,7 +39,7 @@ def epoch_ms_rows(decoded: DataFrame, zone: str) -> DataFrame:
     return decoded.select("response_id", "pos", ms.alias("time_ms"), epoch_ms_to_local(ms, zone).alias("hour_local"))
 
 
-def kpi_rows_from_fields(decoded: DataFrame, zone: str) -> DataFrame:
+def kpi_rows_from_fields(decoded: DataFrame, zone: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Map decoded fields by name to KPI row columns (report labels -> KPI names)."""
     f = F.col("fields")
     typed = []
@@ -54,16 +54,16 @@ def kpi_rows_from_fields(decoded: DataFrame, zone: str) -> DataFrame:
         F.try_element_at(f, F.lit(S.RESPONSE_AGENT_FIELD)).alias("agent"),
         F.try_element_at(f, F.lit(S.RESPONSE_QUEUE_FIELD)).alias("queue"),
         *typed,
+        *carry,
     )
 
 
 def response_rows(responses: DataFrame, queues: DataFrame, zone: str) -> DataFrame:
     """Cleaned KPI rows of the configured queues' responses, with their order columns."""
     configured = filter_queues(responses, queues)
-    decoded = null_tokens(decode_query_frames(configured))
-    rows = null_blanks(kpi_rows_from_fields(decoded, zone))
-    order = configured.select("response_id", "received_at")
-    return rows.join(order, "response_id").where(F.col("hour_local").isNotNull())
+    decoded = null_tokens(decode_query_frames(configured, carry=("received_at",)))
+    rows = null_blanks(kpi_rows_from_fields(decoded, zone, carry=("received_at",)))
+    return rows.where(F.col("hour_local").isNotNull())
 
 
 def load_rows_from_responses(responses: DataFrame, target: DataFrame, queues: DataFrame, zone: str) -> DataFrame:

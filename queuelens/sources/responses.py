@@ -99,9 +99,12 @@ def frames(responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_query_frames(responses: DataFrame) -> DataFrame:
+def decode_query_frames(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per position of each response's first frame: (response_id, queue, pos, fields).
 
+    ``carry`` names further response columns to keep on every row (for
+    example ``received_at`` for ordering), so callers need no join back.
+
     ``fields`` maps every field name to that position's value as text
     (strings unquoted, numbers as written, JSON null as NULL).  When a name
     repeats, the later field wins.  Failed bodies and empty frames give no rows.
@@ -116,13 +119,13 @@ def decode_query_frames(responses: DataFrame) -> DataFrame:
     )
     keep = split.withColumn("_keep", last)
     exploded = keep.select(
-        "response_id", "queue", "_keep", "frame", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos")
+        "response_id", "queue", *carry, "_keep", "frame", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos")
     )
     fields = F.map_from_arrays(
         F.transform("_keep", lambda i: F.get(F.col("frame.names"), i)),
         F.transform("_keep", lambda i: F.get(F.get(F.col("frame.columns"), i), F.col("pos"))),
     )
-    return exploded.select("response_id", "queue", F.col("pos").cast("int").alias("pos"), fields.alias("fields"))
+    return exploded.select("response_id", "queue", F.col("pos").cast("int").alias("pos"), fields.alias("fields"), *carry)
 
 
 def response_status(responses: DataFrame) -> DataFrame:
