@@ -27,6 +27,11 @@ def high_water_marks(target: DataFrame, queues: DataFrame) -> DataFrame:
     return queues.select("queue", "queue_order").join(marks, "queue", "left")
 
 
+def marks_for_queues(stored_marks: DataFrame, queues: DataFrame) -> DataFrame:
+    """Per-queue marks (``queue``, ``hwm_local``) joined onto the configured queues."""
+    return queues.select("queue", "queue_order").join(stored_marks.select("queue", "hwm_local"), "queue", "left")
+
+
 def load_ranges(
     marks: DataFrame,
     settings: LoadSettings,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators.agents import backfill_queues, detect_new_agents, extend_roster
 from queuelens.operators.filters import total_rows_condition
-from queuelens.operators.marks import high_water_marks, load_ranges, range_bounds, restrict_to_ranges
+from queuelens.operators.marks import high_water_marks, load_ranges, marks_for_queues, range_bounds, restrict_to_ranges
 from queuelens.plans.loads import LoadResult, execute_load, plan_load
 from queuelens.settings import LoadSettings
 from queuelens.sources.kpi_table import KpiTable
@@ -44,9 +44,15 @@ def stage_small(spark: SparkSession, df: DataFrame) -> DataFrame:
 SCOPES = ("first_queue", "all_queues")
 
 
-def probe_new_agents(stats: DataFrame, target: DataFrame, queues: DataFrame, roster: DataFrame, settings: LoadSettings) -> DataFrame:
+def probe_new_agents(
+    stats: DataFrame, target: DataFrame | KpiTable, queues: DataFrame, roster: DataFrame, settings: LoadSettings
+) -> DataFrame:
     """(queue, agent) pairs of each queue's incremental range whose agent is not on the roster."""
-    ranges = load_ranges(high_water_marks(target, queues), settings)
+    if isinstance(target, KpiTable):
+        marks = marks_for_queues(target.stored_marks(stats.sparkSession), queues)
+    else:
+        marks = high_water_marks(target, queues)
+    ranges = load_ranges(marks, settings)
     probe = restrict_to_ranges(stats.where(total_rows_condition()), ranges, range_bounds(ranges))
     return detect_new_agents(probe, roster)
 
@@ -72,7 +78,7 @@ class DiscoveryResult(LoadResult):
 
 
 def discovery_rows(
-    stats: DataFrame, target: DataFrame, queues: DataFrame, roster: DataFrame, settings: LoadSettings, scope: str = "first_queue"
+    stats: DataFrame, target: DataFrame | KpiTable, queues: DataFrame, roster: DataFrame, settings: LoadSettings, scope: str = "first_queue"
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The flagged batch, ranges, alert pairs and backfill plan of a discovery run (lazy)."""
     new_pairs = probe_new_agents(stats, target, queues, roster, settings).cache()
@@ -92,8 +98,7 @@ def run_discovery_load(
     scope: str = "first_queue",
 ) -> DiscoveryResult:
     """Run a discovery load into ``table`` and save the grown roster into ``roster_folder``."""
-    target = table.read(spark)
-    flagged, ranges, new_pairs, _ = discovery_rows(stats, target, queues, roster, settings, scope)
+    flagged, ranges, new_pairs, _ = discovery_rows(stats, table, queues, roster, settings, scope)
     loaded = execute_load(spark, flagged, ranges, table)
     new_pairs = stage_small(spark, new_pairs)
     failed = [q for q, c in loaded.commits.items() if c["error"]]

@@ -35,7 +35,7 @@ from queuelens.operators.cleaning import clean_keys
 from queuelens.operators.filters import filter_agents, total_rows_condition
 from queuelens.operators.keys import first_row_per_key, flag_stored, new_rows
 from queuelens.operators.kpis import KPI_SUMS_SQL, KPI_VALUES_SQL, hourly_kpis_with_source
-from queuelens.operators.marks import high_water_marks, load_ranges, range_bounds, restrict_to_ranges
+from queuelens.operators.marks import high_water_marks, load_ranges, marks_for_queues, range_bounds, restrict_to_ranges
 from queuelens.settings import LoadSettings
 from queuelens.sources.kpi_table import KpiTable, append_per_queue
 from queuelens.util import fresh_dir
@@ -97,19 +97,32 @@ class LoadResult:
 
 def plan_load(
     stats: DataFrame,
-    target: DataFrame,
+    target: DataFrame | KpiTable,
     queues: DataFrame,
     settings: LoadSettings,
     allow_list: DataFrame | None = None,
     backfill_queues: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, tuple]:
-    """The flagged batch (``is_new``) and the ranges of one load, not yet executed."""
-    marks = high_water_marks(target, queues)
+    """The flagged batch (``is_new``) and the ranges of one load, not yet executed.
+
+    ``target`` is the stored table: a :class:`KpiTable` (its kept marks are
+    used and only the months the batch can hit are read) or any DataFrame of
+    stored rows (marks are then computed from it).
+    """
+    if isinstance(target, KpiTable):
+        spark = stats.sparkSession
+        marks = marks_for_queues(target.stored_marks(spark), queues)
+    else:
+        marks = high_water_marks(target, queues)
     ranges = load_ranges(marks, settings, backfill_queues).cache()
     bounds = range_bounds(ranges)
     batch = build_batch(stats, ranges, settings, allow_list, bounds)
-    flagged = flag_stored(batch, stored_since(target, bounds[0], settings.zone))
-    return flagged, ranges, bounds
+    if isinstance(target, KpiTable):
+        bound = None if bounds[0] is None else bounds[0] - timedelta(days=1)
+        stored = target.read(stats.sparkSession, bound)
+    else:
+        stored = stored_since(target, bounds[0], settings.zone)
+    return flag_stored(batch, stored), ranges, bounds
 
 
 def incremental_new_rows(
@@ -195,8 +208,7 @@ def run_load(
     allow_list: DataFrame | None = None,
 ) -> LoadResult:
     """One incremental load (allow-list mode when ``allow_list`` is given) into ``table``."""
-    target = table.read(spark)
-    flagged, ranges, _ = plan_load(stats, target, queues, settings, allow_list)
+    flagged, ranges, _ = plan_load(stats, table, queues, settings, allow_list)
     return execute_load(spark, flagged, ranges, table)
 
 

@@ -1,16 +1,28 @@
 """The append-only hourly KPI table.
 
 Rows are written once and never updated or deleted.  Loads append Parquet
-files under ``queue_key=<hash of the queue>/``: each queue's commit writes its
-own folder, so commits of different queues never share a temporary directory
-and can run at the same time.  Each commit range-partitions its rows on
-``hour_local`` and sorts them, so every file covers a narrow span of hours;
-the stored-key check of an incremental load filters on ``hour_local`` and the
-Parquet reader skips row groups outside the loaded span from their
-statistics, without a folder per date (which would split a backfill into one
-small file per queue and day).
+files under ``queue_key=<hash of the queue>/month_local=<first day of the
+local month>/``:
+
+* each queue's commit writes its own folder, so commits of different queues
+  never share a temporary directory and run at the same time;
+* the month partition lets the stored-key check of an incremental load list
+  and read only the months it can hit, while a backfill still writes only a
+  few files per queue (day folders would split it into one small file per
+  queue and day);
+* each commit range-partitions its rows on ``hour_local`` and sorts them, so
+  every file covers a narrow span of hours and Parquet statistics skip the
+  rest.
+
+The newest stored hour per queue (the high-water mark) is kept beside the
+data in ``_marks/version=<time>/``: every append writes a new version holding
+the old marks merged with the hours it committed, so an hourly load reads a
+file with one row per queue instead of scanning the table.  Spark ignores the
+``_marks`` folder when it reads the rows.
+
 A table may start from read-only snapshots (``seed_paths``) written by earlier
-systems; their rows count as stored.
+systems; their rows count as stored, and their marks are computed once, on
+the first load, and then kept in ``_marks`` like any other.
 """
 
 from __future__ import annotations
@@ -29,7 +41,19 @@ from queuelens.functions.time import ntz_literal
 from queuelens.sources.tables import _path_exists, read_declared
 
 QUEUE_PARTITION = "queue_key"
-STORED_LAYOUT = T.StructType([*S.KPI_TABLE.fields, T.StructField(QUEUE_PARTITION, T.StringType())])
+MONTH_PARTITION = "month_local"
+STORED_LAYOUT = T.StructType(
+    [
+        *S.KPI_TABLE.fields,
+        T.StructField(QUEUE_PARTITION, T.StringType()),
+        T.StructField(MONTH_PARTITION, T.DateType()),
+    ]
+)
+MARKS = T.StructType([T.StructField("queue", T.StringType()), T.StructField("hwm_local", T.TimestampNTZType())])
+_VERSION_PREFIX = "version="
+
+# Rows per written file: about 200 MB of KPI rows.
+ROWS_PER_FILE = 1_000_000
 
 
 def queue_key(queue: str | None) -> str:
@@ -50,6 +74,25 @@ def scan_kpi_table(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, S.KPI_TABLE, "agent_hour_kpis").select(*S.KPI_TABLE_COLUMNS)
 
 
+def _month_start(value: datetime):
+    return value.date().replace(day=1)
+
+
+def _latest_version(spark: SparkSession, folder: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(_VERSION_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(name)
+    return f"{folder}/{max(done)}" if done else None
+
+
 @dataclass(frozen=True)
 class KpiTable:
     """A KPI table: ``path`` receives appends; ``seed_paths`` are read-only earlier rows."""
@@ -57,15 +100,22 @@ class KpiTable:
     path: str
     seed_paths: tuple[str, ...] = field(default_factory=tuple)
 
+    @property
+    def marks_folder(self) -> str:
+        return f"{self.path.rstrip('/')}/_marks"
+
     def read(self, spark: SparkSession, min_hour_local: datetime | None = None) -> DataFrame:
         """All stored rows, optionally only those at or after ``min_hour_local``.
 
-        The bound is pushed to the Parquet scans, which skip row groups whose
-        hours all lie before it.
+        The bound prunes month folders of appended rows and is pushed to every
+        Parquet scan, which skips row groups whose hours all lie before it.
         """
         parts = [scan_kpi_table(spark, p) for p in self.seed_paths]
         if _path_exists(spark, self.path):
-            parts.append(spark.read.schema(STORED_LAYOUT).parquet(self.path).select(*S.KPI_TABLE_COLUMNS))
+            appended = spark.read.schema(STORED_LAYOUT).parquet(self.path)
+            if min_hour_local is not None:
+                appended = appended.where(F.col(MONTH_PARTITION) >= F.lit(_month_start(min_hour_local)))
+            parts.append(appended.select(*S.KPI_TABLE_COLUMNS))
         if not parts:
             return empty_kpi_table(spark)
         out = parts[0]
@@ -81,9 +131,25 @@ class KpiTable:
             return empty_kpi_table(spark)
         return spark.read.schema(STORED_LAYOUT).parquet(self.path).select(*S.KPI_TABLE_COLUMNS)
 
+    def stored_marks(self, spark: SparkSession) -> DataFrame:
+        """Newest stored ``hour_local`` per queue (``queue``, ``hwm_local``).
 
-# Rows per written file: about 200 MB of KPI rows.
-ROWS_PER_FILE = 1_000_000
+        Read from the latest marks version; a table without one (a new table
+        over seed snapshots) computes them from its rows.
+        """
+        latest = _latest_version(spark, self.marks_folder)
+        if latest is not None:
+            return spark.read.schema(MARKS).parquet(latest)
+        return self.read(spark).groupBy("queue").agg(F.max("hour_local").alias("hwm_local"))
+
+    def write_marks(self, spark: SparkSession, committed: DataFrame) -> str:
+        """Write a new marks version: the stored marks merged with ``committed`` (queue, hwm_local)."""
+        merged = self.stored_marks(spark).unionByName(committed.select("queue", "hwm_local"))
+        merged = merged.groupBy("queue").agg(F.max("hwm_local").alias("hwm_local"))
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        path = f"{self.marks_folder}/{_VERSION_PREFIX}{stamp}"
+        merged.coalesce(1).write.mode("errorifexists").parquet(path)
+        return path
 
 
 def append_kpis(
@@ -98,9 +164,10 @@ def append_kpis(
     Stored rows are never touched.  Empty input writes nothing and returns
     None; otherwise returns the load time written.  ``row_count`` (the
     queue's rows, when the caller already counted them) sizes the write: up to
-    ``ROWS_PER_FILE`` rows go to one sorted file, more are range-partitioned on
-    ``hour_local`` into that many files, so each file covers a narrow span of
-    hours and the file count grows with the data.
+    ``ROWS_PER_FILE`` rows go to one sorted file per month, more are
+    range-partitioned on ``hour_local`` into that many tasks, so each file
+    covers a narrow span of hours and the file count grows with the data.
+    The table's marks are not updated here; :func:`append_per_queue` does.
     """
     folder = queue_key(queue)
     rows = rows.where(F.col("queue").eqNullSafe(F.lit(queue).cast("string")))
@@ -110,26 +177,27 @@ def append_kpis(
         return None
     stamp = loaded_at or datetime.now(timezone.utc)
     out = rows.select(*S.KPI_ROW_COLUMNS).withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
+    out = out.withColumn(MONTH_PARTITION, F.trunc(F.to_date("hour_local"), "month"))
     files = -(-row_count // ROWS_PER_FILE)
     out = out.coalesce(1) if files == 1 else out.repartitionByRange(files, "hour_local")
     out = out.sortWithinPartitions("hour_local")
-    out.write.mode("append").parquet(f"{table.path}/{QUEUE_PARTITION}={folder}")
+    out.write.mode("append").partitionBy(MONTH_PARTITION).parquet(f"{table.path}/{QUEUE_PARTITION}={folder}")
     return stamp
 
 
-def append_per_queue(
-    rows: DataFrame, table: KpiTable, queues, parallelism: int = 8
-) -> dict[str | None, dict]:
+def append_per_queue(rows: DataFrame, table: KpiTable, queues, parallelism: int = 8) -> dict[str | None, dict]:
     """Append ``rows`` with one commit per queue; a failing queue does not stop the others.
 
     ``queues`` lists the queues to commit, or maps each to its row count when
     the caller knows it.  The commits run as concurrent Spark jobs, so a load
     costs about one write, not one per queue.  ``rows`` should be persisted or
-    staged, since every commit filters it.  Returns
+    staged, since every commit filters it.  After the commits, a new marks
+    version records the newest hour of every queue that committed.  Returns
     ``{queue: {"loaded_at": ..., "error": ...}}``.
     """
     counts = dict(queues) if isinstance(queues, dict) else {q: None for q in queues}
-    queues = list(counts)
+    if not counts:
+        return {}
 
     def commit(q):
         try:
@@ -137,7 +205,12 @@ def append_per_queue(
         except Exception as exc:  # one queue's failure is reported, the rest load
             return q, {"loaded_at": None, "error": f"{type(exc).__name__}: {exc}"}
 
-    if not queues:
-        return {}
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(queues)))) as pool:
-        return dict(pool.map(commit, queues))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(counts)))) as pool:
+        status = dict(pool.map(commit, list(counts)))
+    done = [q for q, c in status.items() if c["loaded_at"] is not None]
+    if done:
+        spark = rows.sparkSession
+        done_values = F.array(*[F.lit(q).cast("string") for q in done])
+        committed = rows.where(F.array_contains(done_values, F.col("queue")) | (F.col("queue").isNull() & F.lit(None in done)))
+        table.write_marks(spark, committed.groupBy("queue").agg(F.max("hour_local").alias("hwm_local")))
+    return status

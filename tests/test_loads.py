@@ -90,3 +90,19 @@ def test_closed_hours_stop_before_current_hour(spark, odd):
     st = jobs.settings(spark)
     assert newest is None or newest < datetime(2025, 10, 31, 12, 0)  # 17:00 UTC is 12:00 in Lima
     assert st.now == datetime(2025, 10, 31, 17, 0)
+
+
+def test_kept_marks_equal_a_scan_of_the_table(spark, loaded):
+    _, table, _, _, _ = loaded
+    kept = {(r.queue, r.hwm_local) for r in table.stored_marks(spark).collect()}
+    scanned = table.read(spark).groupBy("queue").agg(F.max("hour_local").alias("m")).collect()
+    assert kept == {(r.queue, r.m) for r in scanned}
+    assert os.path.isdir(table.marks_folder)
+
+
+def test_appends_land_in_queue_and_month_folders(loaded):
+    _, table, _, _, _ = loaded
+    queue_dirs = [d for d in os.listdir(table.path) if d.startswith("queue_key=")]
+    months = {m for d in queue_dirs for m in os.listdir(os.path.join(table.path, d)) if m.startswith("month_local=")}
+    assert queue_dirs and months
+    assert all(m.endswith("-01") for m in months)
