@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens import schema as S
-from queuelens.functions.text import NULL_TOKENS, blank_to_null, clean_key
+from queuelens.functions.text import NULL_TOKENS, SQL_BLANK, blank_to_null, clean_key
+from queuelens.operators.kpis import HOURLY_KPIS_SQL
 
 
 def null_tokens(decoded: DataFrame, fields_col: str = "fields", keep: tuple[str, ...] = (S.RESPONSE_TIME_FIELD,)) -> DataFrame:
@@ -48,3 +49,14 @@ def clean_keys(kpis: DataFrame, columns: tuple[str, ...] = ("agent", "queue")) -
     for c in columns:
         out = out.withColumn(f"{c}_raw", F.col(c)).withColumn(c, clean_key(F.col(c)))
     return out
+
+
+# Reference SQL (DuckDB): hourly KPI rows with blank key text set to NULL.  The
+# KPI arithmetic is exact, so no double can hold NaN here.
+NULL_BLANKS_SQL = f"""\
+WITH k AS ({HOURLY_KPIS_SQL})
+SELECT * REPLACE (
+    CASE WHEN {SQL_BLANK.replace("COL", "agent")} THEN NULL ELSE agent END AS agent,
+    CASE WHEN {SQL_BLANK.replace("COL", "queue")} THEN NULL ELSE queue END AS queue)
+FROM k
+"""

@@ -332,3 +332,9 @@ SELECT r.queue,
 FROM ranges r LEFT JOIN flagged f ON f.queue = r.queue
 GROUP BY r.queue, r.backfill
 """
+
+FIRST_ROW_PER_KEY_SQL = f"""\
+WITH batch_rows AS (SELECT * FROM interval_stats WHERE hkey3 = '*' AND hkey4 = '*'),
+{CLEANED_BATCH_CTE}
+SELECT * FROM cleaned
+"""

@@ -11,6 +11,7 @@ write time and is left out.
 from __future__ import annotations
 
 from queuelens.operators import agents as A
+from queuelens.operators import cleaning as C
 from queuelens.operators import filters as Fl
 from queuelens.operators import kpis as K
 from queuelens.operators import marks as M
@@ -37,6 +38,8 @@ def reference_sql() -> dict[str, str]:
         "hour_bucket": Fl.HOUR_BUCKET_SQL,
         "scan_interval_stats": Fl.SCAN_INTERVAL_STATS_SQL,
         "new_rows": L.NEW_ROWS_SQL,
+        "first_row_per_key": L.FIRST_ROW_PER_KEY_SQL,
+        "null_blanks": C.NULL_BLANKS_SQL,
         "load_audit": L.LOAD_AUDIT_SQL,
         "late_rows": Q.LATE_ROWS_SQL,
         "source_repeated_rows": Q.SOURCE_REPEATED_ROWS_SQL,

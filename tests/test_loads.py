@@ -106,3 +106,17 @@ def test_appends_land_in_queue_and_month_folders(loaded):
     months = {m for d in queue_dirs for m in os.listdir(os.path.join(table.path, d)) if m.startswith("month_local=")}
     assert queue_dirs and months
     assert all(m.endswith("-01") for m in months)
+
+
+def test_append_kpis_job_adds_one_queue(spark, odd):
+    from queuelens.sql import reference_sql_without_load_time
+    from tests.compare import duckdb_rows
+
+    whole = jobs.append_kpis(spark, odd)
+    stored = scan_kpi_table(spark, os.path.join(odd, "agent_hour_kpis.parquet"))
+    _, backfill = duckdb_rows(odd, reference_sql_without_load_time()["backfill_from_epoch"])
+    billing = [r for r in backfill if r[2] == jobs.APPEND_QUEUE]
+    assert whole.count() == stored.count() + len(billing)
+    appended = whole.where(F.col("loaded_at") > F.lit("2026-01-01").cast("timestamp"))
+    assert appended.count() == len(billing)
+    assert appended.select("loaded_at").distinct().count() == 1

@@ -174,3 +174,37 @@ def test_epoch_ms_job(spark, odd):
         if r.time_ms is not None:
             utc = datetime(1970, 1, 1) + timedelta(milliseconds=r.time_ms)
             assert r.hour_local == utc - timedelta(hours=5)
+
+
+def python_status(body):
+    """Reference status of one body: (status, reason, rows, ragged)."""
+    if body is None or not body.strip():
+        return ("failed", "empty", 0, None)
+    try:
+        doc = json.loads(body, parse_float=str, parse_int=str)
+    except ValueError:
+        return ("failed", "invalid_json", 0, None)
+    try:
+        frame = doc["results"]["A"]["frames"][0]
+        assert isinstance(frame, dict)
+    except (KeyError, IndexError, TypeError, AssertionError):
+        return ("failed", "no_frame", 0, None)
+    names = [f.get("name") for f in frame.get("schema", {}).get("fields", [])]
+    if "time" not in names:
+        return ("failed", "no_time_field", 0, None)
+    cols = frame.get("data", {}).get("values", [])
+    lengths = [len(c) for c in cols]
+    rows = len(python_decode(body))
+    return ("ok", None, rows, len(set(lengths)) > 1 or len(cols) != len(names))
+
+
+def test_status_matches_python_reference(spark, odd, sf01):
+    reasons = set()
+    for folder in (odd, sf01):
+        expected = [(rid, queue, *python_status(body)) for rid, queue, _, body in _collect_responses(folder)]
+        got = response_status(Dataset(spark, folder).query_responses())
+        _, rows = spark_rows(got, ["response_id", "queue", "status", "reason", "rows", "ragged"])
+        problem = diff_results(rows, expected)
+        assert problem is None, problem
+        reasons |= {r[3] for r in expected}
+    assert reasons >= {"no_frame", "no_time_field", None}
