@@ -60,3 +60,23 @@ def test_strip_space_matches_python(spark):
     values = [" A ", "\tb　", " QAAAAPCE", "x y", "\x1fz\x1c", ""]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(strip_space(F.col("v"))).collect()]
     assert got == [v.strip() for v in values]
+
+
+def test_typed_reader_rejects_missing_or_retyped_columns(spark, tmp_path):
+    import pytest
+
+    from queuelens.sources.tables import SchemaMismatch, scan_interval_stats
+
+    df = spark.range(1).select(
+        F.lit("2025-08-01 05:00:00").cast("timestamp_ntz").alias("interval_start_utc"),
+        F.lit("a").alias("agent"),
+    )
+    df.write.parquet(str(tmp_path / "missing"))
+    with pytest.raises(SchemaMismatch, match="missing"):
+        scan_interval_stats(spark, str(tmp_path / "missing"))
+    from queuelens import schema as S
+
+    full = spark.createDataFrame([], S.INTERVAL_STATS).withColumn("n_answered", F.lit("x"))
+    full.write.parquet(str(tmp_path / "retyped"))
+    with pytest.raises(SchemaMismatch, match="n_answered"):
+        scan_interval_stats(spark, str(tmp_path / "retyped"))
