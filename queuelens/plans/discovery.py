@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from queuelens.operators.agents import backfill_queues, detect_new_agents, extend_roster
 from queuelens.operators.filters import total_rows_condition
-from queuelens.operators.marks import high_water_marks, load_ranges, marks_for_queues, range_bounds, restrict_to_ranges
-from queuelens.plans.loads import LoadResult, execute_load, plan_load
+from queuelens.operators.marks import load_ranges, range_bounds, restrict_to_ranges
+from queuelens.plans.loads import LoadResult, execute_load, plan_load, queue_marks
 from queuelens.settings import LoadSettings
 from queuelens.sources.kpi_table import KpiTable
 from queuelens.sources.roster import save_roster
@@ -45,14 +45,15 @@ SCOPES = ("first_queue", "all_queues")
 
 
 def probe_new_agents(
-    stats: DataFrame, target: DataFrame | KpiTable, queues: DataFrame, roster: DataFrame, settings: LoadSettings
+    stats: DataFrame,
+    target: DataFrame | KpiTable,
+    queues: DataFrame,
+    roster: DataFrame,
+    settings: LoadSettings,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """(queue, agent) pairs of each queue's incremental range whose agent is not on the roster."""
-    if isinstance(target, KpiTable):
-        marks = marks_for_queues(target.stored_marks(stats.sparkSession), queues)
-    else:
-        marks = high_water_marks(target, queues)
-    ranges = load_ranges(marks, settings)
+    ranges = load_ranges(marks if marks is not None else queue_marks(target, queues), settings)
     probe = restrict_to_ranges(stats.where(total_rows_condition()), ranges, range_bounds(ranges))
     return detect_new_agents(probe, roster)
 
@@ -81,9 +82,10 @@ def discovery_rows(
     stats: DataFrame, target: DataFrame | KpiTable, queues: DataFrame, roster: DataFrame, settings: LoadSettings, scope: str = "first_queue"
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The flagged batch, ranges, alert pairs and backfill plan of a discovery run (lazy)."""
-    new_pairs = probe_new_agents(stats, target, queues, roster, settings).cache()
+    marks = queue_marks(target, queues).cache()
+    new_pairs = probe_new_agents(stats, target, queues, roster, settings, marks).cache()
     plan = backfill_queues(new_pairs, queues)
-    flagged, ranges, _ = plan_load(stats, target, queues, settings, None, queues_to_backfill(plan, scope))
+    flagged, ranges, _ = plan_load(stats, target, queues, settings, None, queues_to_backfill(plan, scope), marks)
     return flagged, ranges, new_pairs, plan
 
 

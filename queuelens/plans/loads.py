@@ -102,18 +102,17 @@ def plan_load(
     settings: LoadSettings,
     allow_list: DataFrame | None = None,
     backfill_queues: DataFrame | None = None,
+    marks: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, tuple]:
     """The flagged batch (``is_new``) and the ranges of one load, not yet executed.
 
     ``target`` is the stored table: a :class:`KpiTable` (its kept marks are
     used and only the months the batch can hit are read) or any DataFrame of
-    stored rows (marks are then computed from it).
+    stored rows (marks are then computed from it).  ``marks`` (queue,
+    queue_order, hwm_local) may be passed when the caller already has them.
     """
-    if isinstance(target, KpiTable):
-        spark = stats.sparkSession
-        marks = marks_for_queues(target.stored_marks(spark), queues)
-    else:
-        marks = high_water_marks(target, queues)
+    if marks is None:
+        marks = queue_marks(target, queues)
     ranges = load_ranges(marks, settings, backfill_queues).cache()
     bounds = range_bounds(ranges)
     batch = build_batch(stats, ranges, settings, allow_list, bounds)
@@ -125,6 +124,13 @@ def plan_load(
     return flag_stored(batch, stored), ranges, bounds
 
 
+def queue_marks(target: DataFrame | KpiTable, queues: DataFrame) -> DataFrame:
+    """Per configured queue: ``queue_order`` and the newest stored hour ``hwm_local``."""
+    if isinstance(target, KpiTable):
+        return marks_for_queues(target.stored_marks(queues.sparkSession), queues)
+    return high_water_marks(target, queues)
+
+
 def incremental_new_rows(
     stats: DataFrame,
     target: DataFrame,
