@@ -99,6 +99,7 @@ class KpiTable:
 
     path: str
     seed_paths: tuple[str, ...] = field(default_factory=tuple)
+    _derived: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     @property
     def marks_folder(self) -> str:
@@ -139,8 +140,12 @@ class KpiTable:
         """
         latest = _latest_version(spark, self.marks_folder)
         if latest is not None:
+            self._derived.pop("marks", None)
             return spark.read.schema(MARKS).parquet(latest)
-        return self.read(spark).groupBy("queue").agg(F.max("hour_local").alias("hwm_local"))
+        if "marks" not in self._derived:
+            derived = self.read(spark).groupBy("queue").agg(F.max("hour_local").alias("hwm_local"))
+            self._derived["marks"] = derived.cache()
+        return self._derived["marks"]
 
     def write_marks(self, spark: SparkSession, committed: DataFrame) -> str:
         """Write a new marks version: the stored marks merged with ``committed`` (queue, hwm_local)."""
@@ -149,6 +154,9 @@ class KpiTable:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
         path = f"{self.marks_folder}/{_VERSION_PREFIX}{stamp}"
         merged.coalesce(1).write.mode("errorifexists").parquet(path)
+        derived = self._derived.pop("marks", None)
+        if derived is not None:
+            derived.unpersist()
         return path
 
 
