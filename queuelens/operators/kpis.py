@@ -30,6 +30,24 @@ def kpi_sums() -> list[Column]:
     return sums
 
 
+def partial_kpi_sums() -> list[Column]:
+    """The 20 sums as partial sums named like the inputs, for a two-level aggregation.
+
+    Summing these partials again with :func:`kpi_sums_of_partials` gives the
+    same values (and the same NULLs) as :func:`kpi_sums` over the raw rows.
+    """
+    sums = [F.sum(c).alias(c) for c in S.COUNTER_COLUMNS]
+    sums.append(F.sum(F.col("t_on_other_acd") + F.col("t_on_acd")).alias(_ACD_TALK_ROW))
+    return sums
+
+
+def kpi_sums_of_partials() -> list[Column]:
+    """:func:`kpi_sums` over rows of :func:`partial_kpi_sums`."""
+    sums = [F.sum(c).alias(f"_s_{c}") for c in S.COUNTER_COLUMNS]
+    sums.append(F.sum(_ACD_TALK_ROW).alias(_ACD_TALK_ROW))
+    return sums
+
+
 def kpi_columns() -> list[Column]:
     """The 21 KPI columns, in report order, computed from :func:`kpi_sums`."""
     s = {c: F.col(f"_s_{c}") for c in S.COUNTER_COLUMNS}

@@ -46,11 +46,11 @@ def source_repeated_rows(stats: DataFrame) -> DataFrame:
 def source_revisions(stats: DataFrame) -> DataFrame:
     """Counter keys whose rows carry at least two distinct tuples of the 19 counters.
 
-    Rows are shuffled once on the 5-column key; both aggregation levels then
-    run inside the same partitions.
+    The first aggregation (key plus counters) combines map-side, so any number
+    of identical copies collapses to one row per task before the shuffle; the
+    second groups the few versions of each key.
     """
-    by_key = stats.repartition(*_KEY5)
-    versions = by_key.groupBy(*_KEY5, *S.COUNTER_COLUMNS).agg(
+    versions = stats.groupBy(*_KEY5, *S.COUNTER_COLUMNS).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("written_utc").alias("_first"),
         F.max("written_utc").alias("_last"),

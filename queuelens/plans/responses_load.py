@@ -8,7 +8,7 @@ taken in ``received_at`` then ``response_id`` then position order: a key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens import schema as S
@@ -67,8 +67,13 @@ def response_rows(responses: DataFrame, queues: DataFrame, zone: str) -> DataFra
 
 
 def load_rows_from_responses(responses: DataFrame, target: DataFrame, queues: DataFrame, zone: str) -> DataFrame:
-    """KPI rows whose key is neither stored nor given by an earlier response row."""
+    """KPI rows whose key is neither stored nor given by an earlier response row.
+
+    The first row per key is a ``min_by`` aggregation ordered by
+    (received_at, response_id, pos), which combines map-side: a key repeated
+    by many overlapping responses never gathers in one task.
+    """
     rows = response_rows(responses, queues, zone)
-    first = Window.partitionBy(*S.KEY_COLUMNS).orderBy("received_at", "response_id", "pos")
-    unique = rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
+    first = F.min_by(F.struct(*S.KPI_COLUMNS), F.struct("received_at", "response_id", "pos")).alias("_first")
+    unique = rows.groupBy(*S.KEY_COLUMNS).agg(first).select(*S.KEY_COLUMNS, "_first.*")
     return new_rows(unique.select(*S.KPI_ROW_COLUMNS), target)
