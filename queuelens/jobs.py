@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens import schema as S
-from queuelens.functions import hour_bucket, local_to_utc as local_to_utc_col
+from queuelens.functions import hour_bucket
 from queuelens.operators import agents as A
 from queuelens.operators import quality as Q
 from queuelens.operators.cleaning import clean_keys, null_blanks as null_blanks_op, null_tokens as null_tokens_op
@@ -58,7 +58,6 @@ from queuelens.plans import discovery as D
 from queuelens.plans.loads import (
     audit_from_flagged,
     cleaned_kpis,
-    incremental_new_rows,
     plan_load,
     run_load,
 )

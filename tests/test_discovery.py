@@ -6,12 +6,11 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from queuelens import jobs
 from queuelens import schema as S
 from queuelens.plans.discovery import run_discovery_load
-from queuelens.plans.loads import CLEANED_BATCH_CTE, INCREMENTAL_RANGES_CTE, NOT_STORED, ROSTER_IDS_CTE
+from queuelens.plans.loads import CLEANED_BATCH_CTE, INCREMENTAL_RANGES_CTE, ROSTER_IDS_CTE
 from queuelens.sources.kpi_table import KpiTable
 from queuelens.sources.roster import latest_roster_version, read_roster_version, roster_ids_from_lines
 from queuelens.sources.tables import Dataset

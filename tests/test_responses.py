@@ -8,7 +8,6 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal, InvalidOperation
 
 import duckdb
-import pytest
 
 from queuelens import jobs
 from queuelens import schema as S
