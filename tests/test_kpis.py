@@ -92,3 +92,14 @@ def test_null_agent_is_one_group(spark):
     rows = [_row(None, 0, n_answered=1), _row(None, 30, n_answered=2), _row("", 0, n_answered=4)]
     out = hourly_kpis(spark.createDataFrame(rows, S.INTERVAL_STATS)).collect()
     assert sorted((r["agent"] is None, r["answered"]) for r in out) == [(False, 4), (True, 3)]
+
+
+def test_report_labels_keep_order_and_spaces(golden):
+    from queuelens.operators.kpis import report_labels
+
+    df, _ = golden
+    labelled = report_labels(hourly_kpis(df, "America/Lima"))
+    assert labelled.columns == ["time", "cName", "cReportGroup", *S.REPORT_LABELS]
+    assert "TMO s tHablado/int " in labelled.columns and "Tiempo Hablado  H" in labelled.columns
+    row = {r["cName"]: r for r in labelled.collect()}["a"]
+    assert row["% Hold"] == 14.38 and row["Recibidas"] == 5
