@@ -156,18 +156,20 @@ def _open_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     """Pairs of each document and the members of other groups that may hold a link to it.
 
     ``grouped`` has ``node`` and ``component`` of the documents that left their
-    own group of one.
+    own group of one.  Of two groups, only the members of the smaller one look at
+    the larger, so a large group costs each outsider one look at its union.
     """
-    member = shared.join(grouped, shared["doc_id"] == grouped["node"], "left").select(
-        "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")
-    )
+    whole = grouped.select("node", "component").unionByName(grouped.select(F.col("component").alias("node"), "component").distinct())
+    whole = whole.join(whole.groupBy("component").agg(F.count("*").alias("members")), "component")
+    group = F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("component", "doc_id").alias("id"))
+    member = shared.join(whole, shared["doc_id"] == whole["node"], "left").select("token", "doc_id", "n", group.alias("group"))
     member = staged(member, "members")
     mixed = member.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("token")
     rows = member.join(mixed, "token")
     people = member.select("doc_id", "n", "group").distinct()
     span = people.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     matrix = rows.select("token", "group").distinct().join(span, "group").withColumnRenamed("group", "other")
-    met = rows.join(matrix, "token").where(F.col("group") != F.col("other"))
+    met = rows.join(matrix, "token").where(F.col("group") < F.col("other"))
     bounded = met.groupBy("doc_id", "n", "group", "other", "least", "most").count()
     lo = F.greatest("least", F.ceil(F.col("n") * 4 / 5 - F.lit(1e-6)))
     hi = F.least("most", F.floor(F.col("n") * 5 / 4 + F.lit(1e-6)))
@@ -198,10 +200,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = staged(rare.join(several, "token"), "shared")
 
     texts = staged(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    near_hubs = staged(_links(_group_around_hubs(shared), texts), "links")
-    groups = connected_components(near_hubs)
+    groups = connected_components(_links(_group_around_hubs(shared), texts))
     others = _links(_open_groups(shared, groups), texts)
-    joined = connected_components(near_hubs.unionByName(others))
+    joined = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(others))
 
     classes = same.join(joined, same["rep"] == joined["node"], "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id")
