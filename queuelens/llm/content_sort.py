@@ -1,8 +1,9 @@
 """Exact de-duplication by sorting whole texts.
 
 Texts are equal when identical after lower-casing A-Z.  Sampled splitters
-range-partition the normalised texts, each partition is sorted externally, and
-equal texts, now neighbours, form one group.  A content that fills more rows
+range-partition the normalised texts by their beginning and digest (so that
+splitters stay short), each partition is sorted externally, and equal texts, now
+neighbours, are compared in full and form one group.  A content that fills more rows
 than one partition's share would make one partition too large: such contents
 are counted before the sort (at most one per partition exists), their rows are
 spread over the partitions, and their group is known from that count.
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from queuelens.llm.staging import table
 
 
+_BEGINNING = 64
+
+
 def normalised(text: Column) -> Column:
     """``text`` with A-Z lower-cased and nothing else changed; NULL counts as empty."""
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
@@ -41,8 +45,8 @@ def text_copies(docs: DataFrame) -> DataFrame:
 
     spread = F.when(F.col("all_rows").isNotNull(), F.pmod(F.xxhash64("row.doc_id"), F.lit(partitions))).otherwise(0)
     placed = rows.join(large, "text_sha256", "left").withColumn("spread", spread)
-    placed = placed.repartitionByRange("content", "spread")
-    equal = Window.partitionBy("content", "spread").orderBy(F.col("row.doc_id").desc_nulls_last())
+    placed = placed.withColumn("beginning", F.substring("content", 1, _BEGINNING)).repartitionByRange("beginning", "text_sha256", "spread")
+    equal = Window.partitionBy("beginning", "text_sha256", "spread", "content").orderBy(F.col("row.doc_id").desc_nulls_last())
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grouped = placed.select(
         "row",
