@@ -102,7 +102,7 @@ def _cut(definition, tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 part = batch.slice(row, _TEXTS_AT_ONCE)
                 pieces = [
                     (doc_id, at // size, at // 4, len(ids[at:at + size]) // 4, zlib.crc32(ids[at:at + size]))
-                    for doc_id, text in zip(part.column(0).to_pylist(), _words.encode(part.column(1).to_pylist()), strict=True)
+                    for doc_id, text in zip(part.column(0).to_pylist(), _words.encode(part.column(1).cast(pa.binary()).to_pylist()), strict=True)
                     for ids in [text + end]
                     for at in range(0, len(ids), size)
                 ]

@@ -12,7 +12,7 @@ import json
 import numpy as np
 from tokenizers import Tokenizer
 
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 2_000_000
 _STOPS = b".,;:!?"
 
 
@@ -57,8 +57,9 @@ class WordTokens(dict):
                 for word, part in zip(plain, np.split(ids, ends[:-1]), strict=True):
                     self[word.encode()] = part.tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit values; NULL counts as empty."""
-        split = [(t or "").encode().split() for t in texts]
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each UTF-8 text as little-endian unsigned 32-bit values; NULL counts as empty."""
+        split = [(t or b"").split() for t in texts]
         self._learn(set().union(*split).difference(self))
-        return [b"".join([self[w] for w in words]) for words in split]
+        ids_of = self.__getitem__
+        return [b"".join(map(ids_of, words)) for words in split]
