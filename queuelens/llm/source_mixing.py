@@ -27,7 +27,7 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 _SHUFFLE_ROUNDS = 24
-_SLOT_RUN = 1 << 14
+_SLOT_RUN = 1 << 12
 
 
 def _place_documents(docs: DataFrame) -> DataFrame:
@@ -101,7 +101,8 @@ def mix_slots(targets: DataFrame) -> DataFrame:
     rows = rows.withColumn("slots", F.col("full") * F.col("blocks") + partial)
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_SLOTS)
     rows = rows.withColumn("shards", shards).where("slots > 0")
-    runs = rows.withColumn("run", F.explode(F.expr(f"sequence(0L, (slots - 1) div {_SLOT_RUN})"))).repartition("source_no", "run")
+    runs = rows.withColumn("run", F.explode(F.expr(f"sequence(0L, (slots - 1) div {_SLOT_RUN})")))
+    runs = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run")
     first = F.col("run") * _SLOT_RUN
     slots = runs.withColumn("slot", F.explode(F.sequence(first, F.least(first + _SLOT_RUN, F.col("slots")) - 1)))
     slots = slots.withColumn("pass", F.expr("slot div blocks")).withColumn("at", F.expr("slot % blocks"))
@@ -124,7 +125,8 @@ def _mixed_parts(placed: DataFrame, targets: DataFrame) -> DataFrame:
     rows = placed.join(t, placed["source"].eqNullSafe(t["s"])).drop("s")
     spans = F.when(F.col("size") > 0, F.expr(f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))
     parts = rows.withColumn("block", F.explode_outer(spans))
-    taken = parts.join(mix_slots(targets).select("source_no", "block", "pass", "words"), ["source_no", "block"], "left")
+    slots = mix_slots(targets).select("source_no", "block", "pass", "words").hint("merge")  # Spark takes the slots for few
+    taken = parts.join(slots, ["source_no", "block"], "left")
     origin = F.col("block") * BLOCK_WORDS - F.col("start")
     low = F.greatest(origin, F.lit(0))
     high = F.least(origin + F.coalesce("words", F.lit(0)), F.col("size"))
