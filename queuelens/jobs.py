@@ -15,6 +15,7 @@ the bundled snapshot, so that reruns are repeatable):
 * ``queuelens.epoch_local``     -- 2025-08-01 00:00:00
 * ``queuelens.now_utc``         -- 2025-10-31 17:00:00
 * ``queuelens.roster_seed``     -- POOLTEMP (comma separated ids)
+* ``queuelens.roster_dir``      -- none; names the folder where discovery loads keep the grown roster
 * ``queuelens.watchlist``       -- POOLTEMP,QZZZZZZZ
 * ``queuelens.replay_from_utc`` -- 2025-10-21 00:00:00
 """
@@ -41,9 +42,11 @@ from queuelens.operators.filters import (
 from queuelens.operators.keys import first_row_per_key as first_row_per_key_op, new_rows as new_rows_op
 from queuelens.operators.kpis import (
     agent_daily_kpis as agent_daily_kpis_op,
+    agent_talk_ranking as agent_talk_ranking_op,
     hourly_kpis as hourly_kpis_op,
     hourly_kpis_with_source,
     order_report as order_report_op,
+    queue_daily_service as queue_daily_service_op,
     queue_hourly_kpis as queue_hourly_kpis_op,
     report_labels as report_labels_op,
 )
@@ -62,7 +65,7 @@ from queuelens.plans.loads import (
     run_load,
 )
 from queuelens.plans.replay import replay_hourly_loads
-from queuelens.plans.responses_load import epoch_ms_rows, load_rows_from_responses
+from queuelens.plans.responses_load import epoch_ms_rows, load_rows_from_responses, load_status
 from queuelens.settings import LoadSettings
 from queuelens.sources import responses as R
 from queuelens.sources.kpi_table import KpiTable, append_per_queue, scan_kpi_table as scan_kpi_table_src
@@ -148,6 +151,18 @@ def agent_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_daily_kpis_op(filter_queues_op(ds.interval_stats(), ds.queues()), settings(spark).zone)
 
 
+def queue_daily_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily answer and abandon rates per configured queue on local calendar days."""
+    ds = Dataset(spark, data_dir)
+    return queue_daily_service_op(filter_queues_op(ds.interval_stats(), ds.queues()), settings(spark).zone)
+
+
+def agent_talk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's mean talk time per call against their queue's, by local month, with a rank."""
+    ds = Dataset(spark, data_dir)
+    return agent_talk_ranking_op(filter_queues_op(ds.interval_stats(), ds.queues()), settings(spark).zone)
+
+
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly KPIs ordered for presentation by queue, hour and agent."""
     return order_report_op(hourly_kpis(spark, data_dir))
@@ -362,17 +377,41 @@ def epoch_ms_to_local(spark: SparkSession, data_dir: str) -> DataFrame:
     return epoch_ms_rows(decode_query_frames(spark, data_dir), settings(spark).zone)
 
 
-def load_all_queues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append KPI rows decoded from saved responses to a fresh copy of the KPI table."""
+def _load_responses(spark: SparkSession, data_dir: str) -> tuple[KpiTable, DataFrame]:
+    """Load all saved responses into a fresh copy of the KPI table and save the outcome of each."""
     ds = Dataset(spark, data_dir)
-    table = KpiTable(fresh_dir(spark, "kpis"), (ds.kpi_table_path(),))
+    table = _fresh_table(spark, ds)
     rows = load_rows_from_responses(ds.query_responses(), table.read(spark), ds.queues(), settings(spark).zone)
     staged = _stage_rows(spark, rows)
-    counts = {r["queue"]: r["n"] for r in staged.groupBy("queue").agg(F.count(F.lit(1)).alias("n")).collect()}
-    append_per_queue(staged, table, dict(sorted(counts.items(), key=lambda kv: (kv[0] is not None, kv[0] or ""))))
+    _append_all(staged, table)
+    return table, _stage_rows(spark, load_status(ds.query_responses(), ds.queues(), staged))
+
+
+def load_all_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append KPI rows decoded from saved responses to a fresh copy of the KPI table."""
+    table, _ = _load_responses(spark, data_dir)
     return table.read_appended(spark)
 
 
+def load_all_queues_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of the load from saved responses, per response of a configured queue."""
+    _, status = _load_responses(spark, data_dir)
+    return status
+
+
+def response_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches from the epoch to now that no usable saved response covers, per configured queue."""
+    ds = Dataset(spark, data_dir)
+    st = settings(spark)
+    return R.response_gaps(ds.query_responses(), ds.queues(), st.epoch_utc, st.now)
+
+
+def _append_all(staged: DataFrame, table: KpiTable) -> None:
+    """Append staged rows of every queue to ``table``."""
+    counts = {r["queue"]: r["n"] for r in staged.groupBy("queue").agg(F.count(F.lit(1)).alias("n")).collect()}
+    append_per_queue(staged, table, counts)
+
+
 def _stage_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
     path = fresh_dir(spark, "rows")
     rows.write.parquet(path)
@@ -412,7 +451,7 @@ def backfill_from_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-queue rows read, inserted and skipped by one allow-list load (counted before writing)."""
     ds = Dataset(spark, data_dir)
-    flagged, ranges, _ = plan_load(ds.interval_stats(), _stored(spark, ds), ds.queues(), settings(spark), _roster(spark, ds))
+    flagged, ranges = plan_load(ds.interval_stats(), _stored(spark, ds), ds.queues(), settings(spark), _roster(spark, ds))
     return audit_from_flagged(flagged, ranges)
 
 
@@ -429,7 +468,7 @@ def _discovery(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     res = D.run_discovery_load(
         spark, ds.interval_stats(), _fresh_table(spark, ds), ds.queues(), _roster(spark, ds),
-        fresh_dir(spark, "roster"), settings(spark), scope,
+        spark.conf.get("queuelens.roster_dir", None) or fresh_dir(spark, "roster"), settings(spark), scope,
     )
     return res.inserted
 
@@ -448,10 +487,13 @@ def replay_hourly_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows hourly allow-list loads would have stored, tick by tick, with the inserting tick."""
     ds = Dataset(spark, data_dir)
     st = settings(spark)
-    return replay_hourly_loads(
+    rows = replay_hourly_loads(
         ds.interval_stats(), _stored(spark, ds), ds.queues(), _roster(spark, ds), st,
         _ts(_conf(spark, "queuelens.replay_from_utc")), st.now,
     )
+    staged = _stage_rows(spark, rows)
+    _append_all(staged, _fresh_table(spark, ds))
+    return staged
 
 
 # ---------------------------------------------------------------- streaming
@@ -474,13 +516,15 @@ def stream_queue_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the KPI table current from the counters read as a stream.
 
-    Runs the streaming upkeep over everything available now and returns the
-    rows it appended (hours whose window the watermark has closed).
+    Runs one load per arriving batch over everything available now and returns
+    the rows appended.
     """
     ds = Dataset(spark, data_dir)
     table = _fresh_table(spark, ds)
     stream = monitors.read_counter_stream(spark, ds.path("interval_stats"))
-    query = start_hourly_kpis_stream(spark, stream, ds.queues(), table, fresh_dir(spark, "stream-checkpoint"), settings(spark))
+    query = start_hourly_kpis_stream(
+        spark, stream, ds.interval_stats(), ds.queues(), table, fresh_dir(spark, "stream-checkpoint"), settings(spark), _roster(spark, ds)
+    )
     query.awaitTermination()
     return table.read_appended(spark)
 

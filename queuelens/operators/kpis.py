@@ -11,11 +11,12 @@ divisor; hours and percentages are exact decimals rounded to 2 places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens import schema as S
 from queuelens.functions import hour_bucket, hours, idiv, pct, utc_to_local
+from queuelens.functions.text import clean_key
 from queuelens.operators.filters import total_rows_condition
 
 # Per-row addition summed as one term of the ACD time (differs from adding two
@@ -136,6 +137,41 @@ def queue_hourly_kpis(stats: DataFrame, zone: str = "America/Lima") -> DataFrame
     )
 
 
+def queue_daily_service(stats: DataFrame, zone: str = "America/Lima") -> DataFrame:
+    """Answer and abandon rates per queue and local day, all agents together.
+
+    Sums run over the whole day's rows; rates are NULL on days without calls.
+    """
+    day = F.to_date(utc_to_local(hour_bucket(F.col("interval_start_utc")), zone))
+    rows = stats.where(total_rows_condition()).withColumn("date_local", day)
+    daily = aggregate_kpis(rows, ["date_local", "queue"], ["date_local", "queue"])
+    return daily.select(
+        "date_local", "queue", "received", "answered", "abandoned", "abandoned_5s",
+        pct(F.col("answered"), F.col("received")).alias("answered_pct"),
+        pct(F.col("abandoned"), F.col("received")).alias("abandoned_pct"),
+        "avg_wait_answered_s", "avg_wait_abandoned_s",
+    )
+
+
+def agent_talk_ranking(stats: DataFrame, zone: str = "America/Lima") -> DataFrame:
+    """Mean talk time per answered call of each agent and of their queue, by local month.
+
+    ``talk_rank`` is 1 for the shortest mean in the month and queue; ties share
+    it.  Blank agents have no row but count in their queue's mean.
+    """
+    month = F.trunc(utc_to_local(hour_bucket(F.col("interval_start_utc")), zone), "month")
+    rows = stats.where(total_rows_condition()).withColumn("month_local", month)
+    queue = aggregate_kpis(rows, ["month_local", "queue"], ["month_local", "queue"])
+    queue = queue.select("month_local", "queue", F.col("avg_talk_s").alias("queue_avg_talk_s"))
+    agents = aggregate_kpis(rows.where(clean_key(F.col("agent")).isNotNull()), ["month_local", "queue", "agent"], ["month_local", "queue", "agent"])
+    by_talk = Window.partitionBy("month_local", "queue").orderBy(F.col("avg_talk_s").asc_nulls_last())
+    rank = F.when(F.col("avg_talk_s").isNotNull(), F.rank().over(by_talk)).cast("long")
+    ranked = agents.where("answered > 0").withColumn("talk_rank", rank)
+    return ranked.join(queue, ["month_local", "queue"]).select(
+        "month_local", "queue", "agent", "answered", "avg_talk_s", "queue_avg_talk_s", "talk_rank"
+    )
+
+
 def agent_daily_kpis(stats: DataFrame, zone: str = "America/Lima") -> DataFrame:
     """Daily KPIs per agent and queue on local calendar days.
 

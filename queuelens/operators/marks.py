@@ -62,27 +62,19 @@ def load_ranges(
     )
 
 
-def range_bounds(ranges: DataFrame) -> tuple[datetime | None, datetime | None]:
-    """Earliest start and latest end over all ranges (one small aggregate)."""
-    row = ranges.agg(F.min("start_utc").alias("lo"), F.max("end_utc").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
-def restrict_to_ranges(stats: DataFrame, ranges: DataFrame, bounds: tuple | None = None) -> DataFrame:
+def restrict_to_ranges(stats: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows whose queue has a range and whose interval start lies inside it (both ends inclusive).
 
-    The per-queue range is a broadcast join condition; the overall bounds are
-    also applied as literal predicates so that the Parquet scan can skip row
-    groups outside every range.
+    There is one range per configured queue, so the ranges become literal
+    predicates, one per queue.  The Parquet scan then skips each queue's old
+    hours by itself: a queue that never had rows does not make the others read
+    back to the epoch.
     """
-    lo, hi = bounds if bounds is not None else range_bounds(ranges)
     ts = F.col("interval_start_utc")
-    if lo is None or hi is None:
-        return stats.where(F.lit(False))
-    pruned = stats.where((ts >= _ts(lo)) & (ts <= _ts(hi)))
-    r = broadcast_if_small(ranges.select(F.col("queue").alias("_rq"), "start_utc", "end_utc"))
-    cond = (F.col("queue") == F.col("_rq")) & (ts >= F.col("start_utc")) & (ts <= F.col("end_utc"))
-    return pruned.join(r, cond, "left_semi")
+    inside = F.lit(False)
+    for r in ranges.select("queue", "start_utc", "end_utc").distinct().collect():
+        inside = inside | ((F.col("queue") == r["queue"]) & (ts >= _ts(r["start_utc"])) & (ts <= _ts(r["end_utc"])))
+    return stats.where(inside)
 
 
 def local_to_utc_hours(target: DataFrame, zone: str) -> DataFrame:

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from queuelens.operators.agents import backfill_queues, detect_new_agents, extend_roster
 from queuelens.operators.filters import total_rows_condition
-from queuelens.operators.marks import load_ranges, range_bounds, restrict_to_ranges
+from queuelens.operators.marks import load_ranges, restrict_to_ranges
 from queuelens.plans.loads import LoadResult, execute_load, plan_load, queue_marks
 from queuelens.settings import LoadSettings
 from queuelens.sources.kpi_table import KpiTable
-from queuelens.sources.roster import save_roster
+from queuelens.sources.roster import current_roster, save_roster
 from queuelens.util import fresh_dir
 
 
@@ -54,7 +54,7 @@ def probe_new_agents(
 ) -> DataFrame:
     """(queue, agent) pairs of each queue's incremental range whose agent is not on the roster."""
     ranges = load_ranges(marks if marks is not None else queue_marks(target, queues), settings)
-    probe = restrict_to_ranges(stats.where(total_rows_condition()), ranges, range_bounds(ranges))
+    probe = restrict_to_ranges(stats.where(total_rows_condition()), ranges)
     return detect_new_agents(probe, roster)
 
 
@@ -85,7 +85,7 @@ def discovery_rows(
     marks = queue_marks(target, queues).cache()
     new_pairs = probe_new_agents(stats, target, queues, roster, settings, marks).cache()
     plan = backfill_queues(new_pairs, queues)
-    flagged, ranges, _ = plan_load(stats, target, queues, settings, None, queues_to_backfill(plan, scope), marks)
+    flagged, ranges = plan_load(stats, target, queues, settings, None, queues_to_backfill(plan, scope), marks)
     return flagged, ranges, new_pairs, plan
 
 
@@ -99,13 +99,16 @@ def run_discovery_load(
     settings: LoadSettings,
     scope: str = "first_queue",
 ) -> DiscoveryResult:
-    """Run a discovery load into ``table`` and save the grown roster into ``roster_folder``."""
+    """Run a discovery load into ``table`` and save the grown roster into ``roster_folder``.
+
+    The run starts from the newest roster saved in that folder, and from
+    ``roster`` when there is none, so agents found by one run are known to the
+    next.  When rows of a queue cannot be written the roster stays as it is.
+    """
+    roster = current_roster(spark, roster_folder, roster)
     flagged, ranges, new_pairs, _ = discovery_rows(stats, table, queues, roster, settings, scope)
     loaded = execute_load(spark, flagged, ranges, table)
     new_pairs = stage_small(spark, new_pairs)
-    failed = [q for q, c in loaded.commits.items() if c["error"]]
-    if failed:
-        raise RuntimeError(f"rows of queues {failed} were not written; the roster is left unchanged")
     path, lines = save_roster(spark, extend_roster(roster, new_pairs), roster_folder)
     return DiscoveryResult(
         inserted=loaded.inserted,

@@ -4,11 +4,11 @@ One load, for every configured queue at once:
 
 1. high-water marks of the stored table, per queue;
 2. load ranges from the marks (or the epoch), per queue;
-3. total rows of each queue inside its range (broadcast range join, with the
-   overall bounds pushed to the Parquet scan), optionally allow-listed agents;
+3. total rows of each queue inside its range (one predicate per queue, pushed to
+   the Parquet scan), optionally allow-listed agents;
 4. hourly KPIs (one hash aggregation with a map-side partial step);
 5. key cleaning and one row per key;
-6. the stored-key check, null-safe, against the stored dates the batch can hit;
+6. the stored-key check, null-safe, against each queue's stored hours that the batch can hit;
 7. the per-queue audit, counted on the persisted batch before any write;
 8. one append commit per queue with its load time, the commits running
    as concurrent Spark jobs.
@@ -30,15 +30,13 @@ from pyspark.sql import types as T
 
 from queuelens import schema as S
 from queuelens.functions.text import sql_clean_key, sql_strip
-from queuelens.functions.time import ntz_literal
 from queuelens.operators.cleaning import clean_keys
 from queuelens.operators.filters import filter_agents, total_rows_condition
-from queuelens.operators.keys import first_row_per_key, flag_stored, new_rows
+from queuelens.operators.keys import first_row_per_key, flag_stored
 from queuelens.operators.kpis import KPI_SUMS_SQL, KPI_VALUES_SQL, hourly_kpis_with_source
-from queuelens.operators.marks import high_water_marks, load_ranges, marks_for_queues, range_bounds, restrict_to_ranges
+from queuelens.operators.marks import high_water_marks, load_ranges, marks_for_queues, restrict_to_ranges
 from queuelens.settings import LoadSettings
-from queuelens.sources.kpi_table import KpiTable, append_per_queue
-from queuelens.util import fresh_dir
+from queuelens.sources.kpi_table import KpiTable, append_per_queue, since_condition
 
 
 def cleaned_kpis(rows: DataFrame, zone: str) -> DataFrame:
@@ -52,26 +50,25 @@ def build_batch(
     ranges: DataFrame,
     settings: LoadSettings,
     allow_list: DataFrame | None = None,
-    bounds: tuple | None = None,
 ) -> DataFrame:
     """KPI rows of every ranged queue over its own range, cleaned, one per key."""
-    rows = restrict_to_ranges(stats.where(total_rows_condition()), ranges, bounds)
+    rows = restrict_to_ranges(stats.where(total_rows_condition()), ranges)
     if allow_list is not None:
         rows = filter_agents(rows, allow_list)
     return cleaned_kpis(rows, settings.zone)
 
 
-def stored_since(target: DataFrame, start_utc: datetime | None, zone: str) -> DataFrame:
-    """Stored rows a batch starting at ``start_utc`` can collide with.
+def stored_since(marks: list, ranges: DataFrame) -> dict[str | None, datetime]:
+    """Per queue, the earliest stored local hour a load over ``ranges`` can collide with.
 
-    A batch built from counters at or after ``start_utc`` has local hours no
-    earlier than that instant's local time; a day of slack covers any zone
-    offset, so the filter only prunes what can never match.
+    Queues without a mark have no stored rows.  A batch has local hours no
+    earlier than its range's start; a day of slack covers any zone offset.
+    Cleaning can turn a blank queue to NULL, so such rows are looked up too.
     """
-    if start_utc is None:
-        return target
-    bound = start_utc - timedelta(days=1)
-    return target.where(F.col("hour_local") >= ntz_literal(bound))
+    stored = {m["queue"] for m in marks if m["hwm_local"] is not None}
+    starts = {r["queue"]: r["start_utc"] - timedelta(days=1) for r in ranges.select("queue", "start_utc").collect()}
+    since = {q: start for q, start in starts.items() if q in stored}
+    return since | ({None: min(starts.values())} if starts else {})
 
 
 AUDIT_SCHEMA = T.StructType(
@@ -103,7 +100,7 @@ def plan_load(
     allow_list: DataFrame | None = None,
     backfill_queues: DataFrame | None = None,
     marks: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame, tuple]:
+) -> tuple[DataFrame, DataFrame]:
     """The flagged batch (``is_new``) and the ranges of one load, not yet executed.
 
     ``target`` is the stored table: a :class:`KpiTable` (its kept marks are
@@ -111,17 +108,15 @@ def plan_load(
     stored rows (marks are then computed from it).  ``marks`` (queue,
     queue_order, hwm_local) may be passed when the caller already has them.
     """
+    spark = stats.sparkSession
     if marks is None:
         marks = queue_marks(target, queues)
-    ranges = load_ranges(marks, settings, backfill_queues).cache()
-    bounds = range_bounds(ranges)
-    batch = build_batch(stats, ranges, settings, allow_list, bounds)
-    if isinstance(target, KpiTable):
-        bound = None if bounds[0] is None else bounds[0] - timedelta(days=1)
-        stored = target.read(stats.sparkSession, bound)
-    else:
-        stored = stored_since(target, bounds[0], settings.zone)
-    return flag_stored(batch, stored), ranges, bounds
+    found = marks.collect()  # one row per configured queue
+    ranges = load_ranges(spark.createDataFrame(found, marks.schema), settings, backfill_queues)
+    ranges = spark.createDataFrame(ranges.collect(), ranges.schema)
+    since = stored_since(found, ranges)
+    stored = target.read_since(spark, since) if isinstance(target, KpiTable) else target.where(since_condition(since))
+    return flag_stored(build_batch(stats, ranges, settings, allow_list), stored), ranges
 
 
 def queue_marks(target: DataFrame | KpiTable, queues: DataFrame) -> DataFrame:
@@ -139,12 +134,9 @@ def incremental_new_rows(
     allow_list: DataFrame | None = None,
     backfill_queues: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows a load would append (no ``loaded_at``), as a lazy plan without writes."""
-    marks = high_water_marks(target, queues)
-    ranges = load_ranges(marks, settings, backfill_queues)
-    bounds = range_bounds(ranges)
-    batch = build_batch(stats, ranges, settings, allow_list, bounds)
-    return new_rows(batch, stored_since(target, bounds[0], settings.zone))
+    """The rows a load would append (no ``loaded_at``), without writing them."""
+    flagged, _ = plan_load(stats, target, queues, settings, allow_list, backfill_queues)
+    return flagged.where("is_new").drop("is_new")
 
 
 def audit_from_flagged(flagged: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -162,16 +154,6 @@ def audit_from_flagged(flagged: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def stage(spark: SparkSession, df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared work root and read it back."""
-    path = fresh_dir(spark, purpose)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
 def execute_load(
     spark: SparkSession,
     flagged: DataFrame,
@@ -192,7 +174,6 @@ def execute_load(
         commits = append_per_queue(batch.where(F.col("is_new")).drop("is_new"), table, to_write)
     finally:
         batch.unpersist()
-        ranges.unpersist()
     return LoadResult(inserted=appended_by(spark, table, commits), audit=audit, ranges=ranges, commits=commits)
 
 
@@ -214,7 +195,7 @@ def run_load(
     allow_list: DataFrame | None = None,
 ) -> LoadResult:
     """One incremental load (allow-list mode when ``allow_list`` is given) into ``table``."""
-    flagged, ranges, _ = plan_load(stats, table, queues, settings, allow_list)
+    flagged, ranges = plan_load(stats, table, queues, settings, allow_list)
     return execute_load(spark, flagged, ranges, table)
 
 

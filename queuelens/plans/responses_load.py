@@ -16,16 +16,28 @@ from queuelens.functions import epoch_ms_to_local
 from queuelens.operators.cleaning import null_blanks, null_tokens
 from queuelens.operators.filters import filter_queues
 from queuelens.operators.keys import new_rows
-from queuelens.sources.responses import decode_query_frames
+from queuelens.sources.responses import decode_query_frames, response_status
+
+
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_LAST_MS = 253_402_300_799_999  # the end of the year 9999
 
 
 def number_text_to_long(c: Column) -> Column:
-    """Number text -> bigint truncated toward zero; NULL when it is not a number."""
-    return c.try_cast("decimal(38,6)").cast("long")
+    """JSON number text -> bigint truncated toward zero; NULL for other text and for numbers beyond bigint."""
+    plain = F.regexp_extract(c, r"^(-?[0-9]+)(\.[0-9]+)?$", 1).try_cast("bigint")
+    return F.when(c.rlike(_JSON_NUMBER), F.coalesce(plain, c.try_cast("decimal(38,18)").try_cast("bigint")))
 
 
 def number_text_to_double(c: Column) -> Column:
-    return c.try_cast("double")
+    """JSON number text -> double; NULL for other text and for numbers beyond double."""
+    number = c.try_cast("double")
+    return F.when(c.rlike(_JSON_NUMBER) & (F.abs(number) < F.lit(float("inf"))), number)
+
+
+def ms_to_local(ms: Column, zone: str) -> Column:
+    """Local wall time of epoch milliseconds; NULL outside the years -9999 to 9999."""
+    return epoch_ms_to_local(F.when(F.abs(ms) <= _LAST_MS, ms), zone)
 
 
 def time_ms(fields: Column) -> Column:
@@ -36,7 +48,7 @@ def time_ms(fields: Column) -> Column:
 def epoch_ms_rows(decoded: DataFrame, zone: str) -> DataFrame:
     """Decoded rows with ``time_ms`` and its local wall time ``hour_local``."""
     ms = time_ms(F.col("fields"))
-    return decoded.select("response_id", "pos", ms.alias("time_ms"), epoch_ms_to_local(ms, zone).alias("hour_local"))
+    return decoded.select("response_id", "pos", ms.alias("time_ms"), ms_to_local(ms, zone).alias("hour_local"))
 
 
 def kpi_rows_from_fields(decoded: DataFrame, zone: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -50,7 +62,7 @@ def kpi_rows_from_fields(decoded: DataFrame, zone: str, carry: tuple[str, ...] =
     return decoded.select(
         "response_id",
         "pos",
-        epoch_ms_to_local(time_ms(f), zone).alias("hour_local"),
+        ms_to_local(time_ms(f), zone).alias("hour_local"),
         F.try_element_at(f, F.lit(S.RESPONSE_AGENT_FIELD)).alias("agent"),
         F.try_element_at(f, F.lit(S.RESPONSE_QUEUE_FIELD)).alias("queue"),
         *typed,
@@ -67,13 +79,27 @@ def response_rows(responses: DataFrame, queues: DataFrame, zone: str) -> DataFra
 
 
 def load_rows_from_responses(responses: DataFrame, target: DataFrame, queues: DataFrame, zone: str) -> DataFrame:
-    """KPI rows whose key is neither stored nor given by an earlier response row.
+    """KPI rows whose key is neither stored nor given by an earlier response row, with their ``response_id``.
 
     The first row per key is a ``min_by`` aggregation ordered by
     (received_at, response_id, pos), which combines map-side: a key repeated
     by many overlapping responses never gathers in one task.
     """
     rows = response_rows(responses, queues, zone)
-    first = F.min_by(F.struct(*S.KPI_COLUMNS), F.struct("received_at", "response_id", "pos")).alias("_first")
+    first = F.min_by(F.struct("response_id", *S.KPI_COLUMNS), F.struct("received_at", "response_id", "pos")).alias("_first")
     unique = rows.groupBy(*S.KEY_COLUMNS).agg(first).select(*S.KEY_COLUMNS, "_first.*")
-    return new_rows(unique.select(*S.KPI_ROW_COLUMNS), target)
+    return new_rows(unique, target)
+
+
+def load_status(responses: DataFrame, queues: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Outcome per response of a configured queue: loaded or failed, why, rows read, inserted and skipped.
+
+    ``loaded`` holds the rows that the load inserted, with their ``response_id``.
+    """
+    status = response_status(filter_queues(responses, queues))
+    inserted = loaded.groupBy("response_id").agg(F.count("*").alias("inserted"))
+    count = F.coalesce("inserted", F.lit(0)).cast("long")
+    return status.join(inserted, "response_id", "left").select(
+        "response_id", "queue", F.when(F.col("status") == "failed", "failed").otherwise("loaded").alias("status"), "reason",
+        F.col("rows").alias("rows_read"), count.alias("inserted"), (F.col("rows") - count).alias("skipped"),
+    )

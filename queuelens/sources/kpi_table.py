@@ -32,7 +32,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +93,23 @@ def _latest_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{max(done)}" if done else None
 
 
+class CommitsFailed(RuntimeError):
+    """Some queues' rows could not be written; ``commits`` has the outcome of every queue."""
+
+    def __init__(self, commits: dict):
+        self.commits = commits
+        failed = {q: c["error"] for q, c in commits.items() if c["error"]}
+        super().__init__(f"rows of queues {sorted(map(str, failed))} were not written: {failed}")
+
+
+def since_condition(since: dict[str | None, datetime]) -> Column:
+    """Stored rows of the queues in ``since`` at or after each queue's local hour."""
+    kept = F.lit(False)
+    for queue, hour in since.items():
+        kept = kept | (F.col("queue").eqNullSafe(F.lit(queue).cast("string")) & (F.col("hour_local") >= ntz_literal(hour)))
+    return kept
+
+
 @dataclass(frozen=True)
 class KpiTable:
     """A KPI table: ``path`` receives appends; ``seed_paths`` are read-only earlier rows."""
@@ -126,6 +143,23 @@ class KpiTable:
             out = out.where(F.col("hour_local") >= ntz_literal(min_hour_local))
         return out
 
+    def read_since(self, spark: SparkSession, since: dict[str | None, datetime]) -> DataFrame:
+        """Stored rows of the queues in ``since``, each from its own local hour on.
+
+        Folders of other queues and of earlier months are not listed.
+        """
+        parts = [scan_kpi_table(spark, p).where(since_condition(since)) for p in self.seed_paths]
+        if since and _path_exists(spark, self.path):
+            folders = F.lit(False)
+            for queue, hour in since.items():
+                folders = folders | ((F.col(QUEUE_PARTITION) == queue_key(queue)) & (F.col(MONTH_PARTITION) >= F.lit(_month_start(hour))))
+            appended = spark.read.schema(STORED_LAYOUT).parquet(self.path).where(folders & since_condition(since))
+            parts.append(appended.select(*S.KPI_TABLE_COLUMNS))
+        out = empty_kpi_table(spark)
+        for p in parts:
+            out = out.unionByName(p)
+        return out
+
     def read_appended(self, spark: SparkSession) -> DataFrame:
         """Only the rows appended to ``path`` (empty when nothing was appended)."""
         if not _path_exists(spark, self.path):
@@ -201,7 +235,9 @@ def append_per_queue(rows: DataFrame, table: KpiTable, queues, parallelism: int
     costs about one write, not one per queue.  ``rows`` should be persisted or
     staged, since every commit filters it.  After the commits, a new marks
     version records the newest hour of every queue that committed.  Returns
-    ``{queue: {"loaded_at": ..., "error": ...}}``.
+    ``{queue: {"loaded_at": ..., "error": ...}}``, or raises
+    :class:`CommitsFailed` with it when a queue failed; a rerun loads that
+    queue again, since its mark has not moved.
     """
     counts = dict(queues) if isinstance(queues, dict) else {q: None for q in queues}
     if not counts:
@@ -221,4 +257,6 @@ def append_per_queue(rows: DataFrame, table: KpiTable, queues, parallelism: int
         done_values = F.array(*[F.lit(q).cast("string") for q in done])
         committed = rows.where(F.array_contains(done_values, F.col("queue")) | (F.col("queue").isNull() & F.lit(None in done)))
         table.write_marks(spark, committed.groupBy("queue").agg(F.max("hour_local").alias("hwm_local")))
+    if any(c["error"] for c in status.values()):
+        raise CommitsFailed(status)
     return status

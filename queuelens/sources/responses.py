@@ -15,13 +15,15 @@ per-row maps and everything after run as Spark expressions.
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from queuelens import schema as S
+from queuelens.functions.time import ntz_literal
 
 FRAME = T.StructType(
     [
@@ -55,7 +57,7 @@ def split_frame(body: str | None) -> tuple[str | None, list | None, list | None]
         return EMPTY, None, None
     try:
         doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):  # the latter: nested too deeply to read
         return INVALID_JSON, None, None
     try:
         frame = doc["results"]["A"]["frames"][0]
@@ -69,7 +71,10 @@ def split_frame(body: str | None) -> tuple[str | None, list | None, list | None]
         return NO_TIME_FIELD, None, None
     data = frame.get("data") if isinstance(frame.get("data"), dict) else {}
     values = data.get("values") if isinstance(data.get("values"), list) else []
-    columns = [[_as_text(v) for v in col] if isinstance(col, list) else [] for col in values]
+    try:
+        columns = [[_as_text(v) for v in col] if isinstance(col, list) else [] for col in values]
+    except RecursionError:
+        return INVALID_JSON, None, None
     return None, [None if n is None else str(n) for n in names], columns
 
 
@@ -88,14 +93,15 @@ def frames(responses: DataFrame) -> DataFrame:
     column counts as an empty column.  ``n`` is the shortest paired column's
     length.
     """
-    split = responses.withColumn("frame", _split_frames(F.col("body")))
+    # Marked as non-deterministic so that filters on its result do not run it a second time.
+    split = responses.withColumn("frame", _split_frames.asNondeterministic()(F.col("body")))
     names = F.col("frame.names")
     cols = F.col("frame.columns")
     sizes = F.transform(names, lambda _, i: F.coalesce(F.size(F.get(cols, i)), F.lit(0)))
     n = F.when(F.size(names) > 0, F.array_min(sizes)).otherwise(F.lit(0))
     ragged = F.size(F.array_distinct(F.transform(cols, lambda c: F.size(c)))) > 1
     return split.withColumn("n", F.when(F.col("frame.reason").isNull(), n)).withColumn(
-        "ragged", F.when(F.col("frame.reason").isNull(), ragged | (F.size(cols) != F.size(names)))
+        "ragged", F.when(F.col("frame.reason").isNull(), ragged)
     )
 
 
@@ -140,3 +146,25 @@ def response_status(responses: DataFrame) -> DataFrame:
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows"),
         F.col("ragged"),
     )
+
+
+def response_gaps(responses: DataFrame, queues: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Stretches of ``start`` to ``end`` (UTC) that no usable response of a queue covers.
+
+    ``failed_responses`` counts the queue's failed responses whose range reaches
+    into the gap, as a hint where asking again has failed before.
+    """
+    lo, hi = ntz_literal(start), ntz_literal(end)
+    ranges = response_status(responses).join(responses.select("response_id", "range_from_utc", "range_to_utc"), "response_id")
+    ranges = ranges.select("queue", "status", F.greatest("range_from_utc", lo).alias("from"), F.least("range_to_utc", hi).alias("to")).where(
+        F.col("range_to_utc") > F.col("range_from_utc")
+    ).where("to > from")
+    # A covered range of no length at either end makes the outer gaps ordinary ones.
+    ends = queues.select("queue").distinct().select("queue", F.explode(F.array(lo, hi)).alias("from")).withColumn("to", F.col("from"))
+    covered = ranges.where("status = 'ok'").select("queue", "from", "to").join(queues.select("queue"), "queue", "left_semi").distinct().unionByName(ends)
+    earlier = Window.partitionBy("queue").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = covered.withColumn("from_utc", F.max("to").over(earlier)).where(F.col("from") > F.col("from_utc"))
+    gaps = gaps.select("queue", "from_utc", F.col("from").alias("to_utc"))
+    failed = ranges.where("status = 'failed'").select(F.col("queue").alias("q"), "from", "to")
+    meets = (F.col("queue") == F.col("q")) & (F.col("from") < F.col("to_utc")) & (F.col("to") > F.col("from_utc"))
+    return gaps.join(failed, meets, "left").groupBy("queue", "from_utc", "to_utc").agg(F.count("q").alias("failed_responses"))

@@ -1,95 +1,56 @@
-"""Keeping the KPI table current with Structured Streaming.
-
-Counters are read as a stream; total rows of configured queues are summed per
-(hour, agent, queue) in one-hour event-time windows with a watermark of the
-lookback.  Once the watermark passes a window, its KPI row is emitted
-(append mode) and each micro-batch appends the rows whose key is not stored
-yet, one commit per queue.  The stored-key check makes a replayed batch
-harmless: rows it already committed are skipped (first write wins).
-
-The watermark is global where the hourly batch loads keep one mark per
-queue, so a queue whose counters lag by more than the lookback behind the
-others loses those rows here; the batch loads and backfills stay the way to
-repair such gaps.
+"""Keeping the KPI table current while counters arrive.
+
+The arriving counters are the trigger, not the input: each micro-batch runs the
+ordinary incremental load over the counters written so far.  Epoch, run time and
+the marks of every queue therefore hold as in any other load, and a counter that
+arrives late is read as long as its hour lies in its queue's range.  No watermark
+drops rows.  A batch that is run again after a failure finds its rows stored and
+adds nothing.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens import schema as S
-from queuelens.functions import hour_bucket, utc_to_local
-from queuelens.operators.cleaning import clean_keys
-from queuelens.operators.filters import total_rows_condition
-from queuelens.operators.keys import first_row_per_key, flag_stored
-from queuelens.operators.kpis import kpi_columns, kpi_sums
+from queuelens.functions.time import ntz_literal
+from queuelens.plans.loads import run_load
 from queuelens.settings import LoadSettings
-from queuelens.sources.kpi_table import KpiTable, append_per_queue
-from queuelens.util import broadcast_if_small
-
+from queuelens.sources.kpi_table import KpiTable
 
-def event_time(ts_utc_wall):
-    """A UTC wall time (TIMESTAMP_NTZ) as an instant, independent of the session zone."""
-    return F.make_timestamp(
-        F.year(ts_utc_wall), F.month(ts_utc_wall), F.dayofmonth(ts_utc_wall),
-        F.hour(ts_utc_wall), F.minute(ts_utc_wall), F.second(ts_utc_wall), F.lit("UTC"),
-    )
 
-
-def hourly_sums_stream(stream: DataFrame, queues: DataFrame, settings: LoadSettings) -> DataFrame:
-    """Per-window counter sums of total rows of configured queues, emitted once the window closes."""
-    rows = stream.where(total_rows_condition()).join(
-        broadcast_if_small(queues.select("queue").distinct()), "queue", "left_semi"
-    )
-    rows = rows.withColumn("hour_utc", hour_bucket(F.col("interval_start_utc"))).withColumn(
-        "event_time", event_time(F.col("interval_start_utc"))
-    )
-    lookback = f"{int(settings.lookback.total_seconds())} seconds"
-    return (
-        rows.withWatermark("event_time", lookback)
-        .groupBy(F.window("event_time", "1 hour"), "hour_utc", "agent", "queue")
-        .agg(*kpi_sums(), F.count(F.lit(1)).alias("source_rows"))
-    )
-
-
-def kpi_rows_from_sums(sums: DataFrame, zone: str) -> DataFrame:
-    """Cleaned KPI rows, one per key, from a micro-batch of closed windows."""
-    kpis = sums.select(
-        utc_to_local(F.col("hour_utc"), zone).alias("hour_local"), "agent", "queue", "hour_utc", "source_rows", *kpi_columns()
-    )
-    return first_row_per_key(clean_keys(kpis), zone).select(*S.KPI_ROW_COLUMNS)
+def next_hour(moment: datetime) -> datetime:
+    """``moment`` when it is a whole hour, otherwise the hour after it."""
+    hour = moment.replace(minute=0, second=0, microsecond=0)
+    return hour if hour == moment else hour + timedelta(hours=1)
 
 
 def start_hourly_kpis_stream(
     spark: SparkSession,
     stream: DataFrame,
+    stats: DataFrame,
     queues: DataFrame,
     table: KpiTable,
     checkpoint: str,
     settings: LoadSettings,
+    allow_list: DataFrame | None = None,
     available_now: bool = True,
 ):
-    """Start the upkeep query; ``available_now`` processes what exists and stops,
-    otherwise it triggers once an hour."""
+    """Start the upkeep of ``table``; ``available_now`` handles what exists and stops, else it runs hourly.
+
+    ``stream`` reads the arriving counters, ``stats`` the same folder as a table.
+    A batch loads at the first whole hour by which its counters were written, at
+    the latest at ``settings.now_utc``.
+    """
 
-    def write_batch(sums: DataFrame, batch_id: int) -> None:
-        rows = kpi_rows_from_sums(sums, settings.zone)
-        flagged = flag_stored(rows, table.read(spark)).persist()
-        try:
-            new = flagged.where(F.col("is_new")).drop("is_new")
-            counts = {r["queue"]: r["n"] for r in new.groupBy("queue").agg(F.count(F.lit(1)).alias("n")).collect()}
-            failed = {q: c for q, c in append_per_queue(new, table, counts).items() if c["error"]}
-            if failed:
-                raise RuntimeError(f"batch {batch_id}: commits failed for {sorted(map(str, failed))}")
-        finally:
-            flagged.unpersist()
+    def load_batch(arrived: DataFrame, batch_id: int) -> None:
+        newest = arrived.agg(F.max("written_utc")).first()[0]
+        if newest is not None:
+            tick = min(next_hour(newest), settings.now)
+            run_load(spark, stats.where(F.col("written_utc") <= ntz_literal(tick)), table, queues, settings.with_now(tick), allow_list)
 
-    writer = (
-        hourly_sums_stream(stream, queues, settings)
-        .writeStream.outputMode("append")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.select("written_utc").writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     return writer.start()

@@ -194,7 +194,7 @@ def python_status(body):
     cols = frame.get("data", {}).get("values", [])
     lengths = [len(c) for c in cols]
     rows = len(python_decode(body))
-    return ("ok", None, rows, len(set(lengths)) > 1 or len(cols) != len(names))
+    return ("ok", None, rows, len(set(lengths)) > 1)
 
 
 def test_status_matches_python_reference(spark, odd, sf01):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +12,11 @@ import pytest
 from queuelens import jobs
 from queuelens import schema as S
 from queuelens.operators.agents import STREAM_NEW_AGENTS_SQL
+from queuelens.plans.replay import replay_hourly_loads
+from queuelens.sources.kpi_table import KpiTable, scan_kpi_table
 from queuelens.sources.tables import Dataset
-from queuelens.streaming.monitors import STREAM_QUEUE_HOUR_VOLUME_SQL, run_new_agents_stream, run_queue_hour_volume_stream
+from queuelens.streaming.hourly import start_hourly_kpis_stream
+from queuelens.streaming.monitors import STREAM_QUEUE_HOUR_VOLUME_SQL, read_counter_stream, run_new_agents_stream, run_queue_hour_volume_stream
 from tests.compare import diff_results, duckdb_rows, spark_rows
 
 
@@ -59,55 +64,32 @@ def test_jobs_read_single_file_tables(spark, odd):
     assert jobs.stream_queue_hour_volume(spark, odd).count() > 0
 
 
-def _stream_and_batch(spark, odd, tmp_path, n_chunks):
-    from pyspark.sql import functions as F
-
-    from queuelens.operators.filters import filter_queues
-    from queuelens.operators.keys import new_rows
-    from queuelens.plans.loads import cleaned_kpis
-    from queuelens.sources.kpi_table import KpiTable, scan_kpi_table
-    from queuelens.streaming.hourly import start_hourly_kpis_stream
-    from queuelens.streaming.monitors import read_counter_stream
-
+def test_hourly_upkeep_equals_replay_tick_by_tick(spark, odd, tmp_path):
+    """Counters arriving one file per hour store what hourly loads would have stored; a restart adds nothing."""
     ds = Dataset(spark, odd)
+    first, last = datetime(2025, 10, 31, 13, 0), datetime(2025, 10, 31, 16, 0)
+    st = jobs.settings(spark).with_now(last)
+    roster = jobs._roster(spark, ds)
     src = tmp_path / "arrivals"
     src.mkdir()
-    for i, chunk in enumerate(_arrival_chunks(odd, n_chunks)):
-        _write(chunk, src / f"part-{i}.parquet")
-    st = jobs.settings(spark)
     table = KpiTable(str(tmp_path / "kpis"), (ds.kpi_table_path(),))
-    counts = []
-    for _ in range(2):  # the second run restarts from the checkpoint and adds nothing
-        q = start_hourly_kpis_stream(spark, read_counter_stream(spark, str(src)), ds.queues(), table, str(tmp_path / "ckpt"), st)
-        q.awaitTermination()
-        counts.append(table.read_appended(spark).count())
-    assert counts[0] == counts[1]
-
-    stats = ds.interval_stats()
-    newest = stats.agg(F.max("interval_start_utc")).first()[0]
-    closed_before = newest - st.lookback  # the final watermark: windows ending by then are closed
-    batch = cleaned_kpis(filter_queues(stats, ds.queues()), st.zone)
-    end_utc = F.col("hour_local") + F.expr("INTERVAL 6 HOURS")  # Lima is UTC-5; the window ends an hour later
-    batch = batch.where(end_utc <= F.lit(closed_before.isoformat(sep=" ")).cast("timestamp_ntz"))
-    expected = new_rows(batch, scan_kpi_table(spark, ds.kpi_table_path()))
-    return table.read_appended(spark), expected
-
-
-def test_hourly_kpi_stream_equals_batch_without_late_rows(spark, odd, tmp_path):
-    """With every counter in one arrival, the stream appends exactly the batch rows of closed windows."""
-    got, expected = _stream_and_batch(spark, odd, tmp_path, 1)
-    cols = list(S.KPI_ROW_COLUMNS)
-    _, g = spark_rows(got, cols)
-    _, e = spark_rows(expected, cols)
-    assert e
-    problem = diff_results(g, e)
-    assert problem is None, problem
-
 
-def test_hourly_kpi_stream_keeps_keys_unique_with_late_arrivals(spark, odd, tmp_path):
-    """Counters arriving after their window closed are dropped; no key is ever written twice."""
-    got, expected = _stream_and_batch(spark, odd, tmp_path, 3)
-    keys = ["hour_local", "agent", "queue"]
-    assert got.groupBy(*keys).count().where("count > 1").count() == 0
-    extra = got.select(*keys).join(expected.select(*keys), [got[k].eqNullSafe(expected[k]) for k in keys], "left_anti")
-    assert extra.count() == 0
+    def upkeep():
+        stream = read_counter_stream(spark, str(src))
+        stats = spark.read.schema(S.INTERVAL_STATS).parquet(str(src))
+        start_hourly_kpis_stream(spark, stream, stats, ds.queues(), table, str(tmp_path / "state"), st, roster).awaitTermination()
+
+    tick, since = first, datetime(2000, 1, 1)
+    while tick <= last:
+        arrived = f"SELECT * FROM read_parquet('{odd}/interval_stats.parquet') WHERE written_utc > '{since}' AND written_utc <= '{tick}'"
+        duckdb.sql(f"COPY ({arrived}) TO '{src}/{tick:%H}.parquet'")
+        upkeep()
+        since, tick = tick, tick + timedelta(hours=1)
+    upkeep()
+    expected = replay_hourly_loads(ds.interval_stats(), scan_kpi_table(spark, ds.kpi_table_path()), ds.queues(), roster, st, first, last)
+    columns = list(S.KPI_ROW_COLUMNS)
+    _, got_rows = spark_rows(table.read_appended(spark), columns)
+    _, expected_rows = spark_rows(expected, columns)
+    assert expected_rows
+    problem = diff_results(got_rows, expected_rows)
+    assert problem is None, problem
