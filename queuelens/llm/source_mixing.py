@@ -169,8 +169,9 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
         F.sum(F.col("high") - F.col("low")).alias("taken"), F.sort_array(F.collect_list(span)).alias("spans")
     )
     words = F.regexp_extract_all(docs["text"], F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
-    pieces = F.transform("spans", lambda s: F.array_join(F.slice(words, (s["low"] + 1).cast("int"), (s["high"] - s["low"]).cast("int")), ""))
-    text = F.when((F.col("size") == 0) | (F.col("taken") == F.col("size")), docs["text"]).otherwise(F.array_join(pieces, ""))
+    pieces = F.transform(takes["spans"], lambda s: F.array_join(F.slice(words, (s["low"] + 1).cast("int"), (s["high"] - s["low"]).cast("int")), ""))
+    whole = (takes["size"] == 0) | (takes["taken"] == takes["size"])
+    text = F.when(whole, docs["text"]).otherwise(F.array_join(pieces, ""))
     joined = docs.join(takes, docs["doc_id"].eqNullSafe(takes["taken_id"]))
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return joined.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns])
