@@ -34,6 +34,7 @@ _BEGINNINGS = (4, 5, 6, 7, 8, 9)
 _SHORT = 5
 _CHANCE = 2.0
 _TELLING = 8
+_SCORED_AT_ONCE = 4096
 _STEPS = 400
 _BATCH = 256
 _LEARNING_RATE = 0.02
@@ -159,7 +160,8 @@ class ToxicityNetwork:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability that a document is toxic whose highest window is this one."""
-        p = np.clip(self._pool(x)[0].astype(float), 1e-7, 1 - 1e-7)
+        parts = [self._pool(x[:, at:at + _SCORED_AT_ONCE])[0] for at in range(0, x.shape[1], _SCORED_AT_ONCE)]
+        p = np.clip(np.concatenate(parts).astype(float), 1e-7, 1 - 1e-7)
         return _sigmoid(self.calibration[0] * np.log(p / (1 - p)) + self.calibration[1])
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -268,8 +270,7 @@ def _score_texts(network) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for row, data, offsets in text_chunks(batch.column(batch.num_columns - 1)):
                 start, end = word_spans(data, offsets)
                 windows, text = _cut_windows(_word_inputs(model.tables, data, start, end), np.searchsorted(start, offsets))
-                for at in range(0, len(text), 4096):
-                    np.maximum.at(scores, row + text[at:at + 4096], model.score(windows[:, at:at + 4096]))
+                np.maximum.at(scores, row + text, model.score(windows))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], names=[*batch.schema.names[:-1], "score"])
 
     return run
