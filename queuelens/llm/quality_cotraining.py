@@ -197,8 +197,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> list[BinnedClassifier]:
     schema = "doc_id long, label int, content array<double>, metadata array<double>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang")
     known = labelled_rows(texts, labels, "quality", MOST_LABELLED).select(columns)
-    unknown = texts.join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
-    pool = some_rows(unknown, MOST_POOL).withColumn("label", F.lit(None).cast("int")).select(columns)
+    pool = some_rows(texts, labels.where("quality is not null"), MOST_POOL).withColumn("label", F.lit(None).cast("int")).select(columns)
     rows = [sorted(map(tuple, part.mapInArrow(_describe, schema).collect()), key=lambda r: (zlib.crc32(str(r[0]).encode()), r)) for part in (known, pool)]
     views = [[np.array([r[at] for r in part]).reshape(len(part), width) for at, width in ((2, len(CONTENT)), (3, len(METADATA)))] for part in rows]
     if not len(rows[0]) + len(rows[1]):
