@@ -48,18 +48,21 @@ class WordTokens(dict):
         """Encode new words of letters only in one call; each ends in a word-final token."""
         if len(self) > self._most:
             self.clear()
-        bases = {w.rstrip(_STOPS).lower() for w in words if b"<" not in w}
-        plain = [t for w in bases if w not in self and (t := w.decode()).isalpha()]
+        bases = {w.rstrip(_STOPS).lower() for w in words if b"<" not in w}.difference(self)
+        plain = [t for w in bases if (t := w.decode()).isalpha()]
         if plain:
             ids = self._encode(" ".join(plain))
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
             if len(ends) == len(plain):
-                for word, part in zip(plain, np.split(ids, ends[:-1]), strict=True):
-                    self[word.encode()] = part.tobytes()
+                packed, bounds = ids.tobytes(), [0, *ends.tolist()]
+                self.update((word.encode(), packed[a:b]) for word, a, b in zip(plain, bounds[:-1], bounds[1:], strict=True))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit values; NULL counts as empty."""
-        split = [(t or b"").split() for t in texts]
-        self._learn(set().union(*split).difference(self))
-        ids_of = self.__getitem__
-        return [b"".join(map(ids_of, words)) for words in split]
+        split = [(t if b"<" in t else t.lower()).split() for t in (t or b"" for t in texts)]
+        known = [list(map(self.get, words)) for words in split]
+        self._learn({w for words, ids in zip(split, known, strict=True) if None in ids for w, i in zip(words, ids, strict=True) if i is None})
+        return [
+            b"".join([self[w] if i is None else i for w, i in zip(words, ids, strict=True)] if None in ids else ids)
+            for words, ids in zip(split, known, strict=True)
+        ]
