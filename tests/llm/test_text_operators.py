@@ -9,6 +9,7 @@ import random
 import zlib
 from array import array
 from collections import defaultdict
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -192,6 +193,30 @@ def test_licences(spark, nothing):
     assert licence_matches(nothing, known_licences(spark)).count() == 0
 
 
+def test_common_licences_are_known(spark):
+    folder = resources.files("queuelens.llm") / "licence_texts"
+    text = lambda name: (folder / f"{name}.txt").read_text("utf-8")
+    # Line breaks and holders as other copies have them, copyright lines kept apart; the holders are made up for the test.
+    rewrapped = lambda name: "\n\n".join(p if "Copyright (C)" in p else " ".join(p.split()) for p in text(name).split("\n\n"))
+    long = ["Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "EPL-1.0", "CC-BY-4.0", "CC0-1.0", "Unlicense", "BSL-1.0"]
+    cases = [(name, copy(name)) for name in long for copy in (text, rewrapped)] + [("GPL-2.0", text("GPL-2.0")), ("LGPL-2.1", text("LGPL-2.1"))]
+    cases += [
+        ("Apache-2.0", text("Apache-2.0").replace("[yyyy] [name of copyright owner]", "2019 Some Firm")),
+        ("Apache-2.0", text("Apache-2.0").partition("APPENDIX")[0]),
+        ("BSD-2-Clause", "BSD 2-Clause License\n\n" + text("BSD-2-Clause").replace("<year> <name>", "2001, Some Firm")),
+        ("BSD-3-Clause", text("BSD-3-Clause").replace("the copyright holder nor", "Some Firm nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+        ("GPL-2.0", "GNU General Public License, version 2"),
+        ("GPL-2.0", "This program is distributed under the terms of the GNU GPL v2 or later."),
+        ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+        ("MPL-2.0", "License: MPL 2.0"),
+        (None, "GNU General Public License"),
+        (None, "This program is not licensed under the MIT License."),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in licence_matches(rows, known_licences(spark)).collect()}
+    assert [(name, got[i], t[:60]) for i, (name, t) in enumerate(cases) if got[i] != name] == []
+
+
 def test_classifiers_on_held_out_rows(spark, data_root, docs, nothing):
     folder = os.path.join(data_root, "sf0.1")
     texts, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
