@@ -129,6 +129,15 @@ def _fewest_shared(n: Column, m: Column) -> Column:
     return F.ceil((n + m) * 4 / 9 - F.lit(1e-6)) - F.ceil(F.greatest(n, m) * 4 / 5 - F.lit(1e-6)) + 1
 
 
+def _fewest_shared_within(n: Column, lo: Column, hi: Column) -> Column:
+    """The least of ``_fewest_shared`` for ``n`` and any size from ``lo`` to ``hi``.
+
+    It rises up to ``n`` and falls by 16/45 a step above, but rounding can put
+    the least value one or two steps before ``hi``.
+    """
+    return F.least(*(_fewest_shared(n, m) for m in (lo, hi, F.greatest(lo, hi - 1), F.greatest(lo, hi - 2))))
+
+
 def _sizes_fit(n: Column, m: Column) -> Column:
     return (5 * n >= 4 * m) & (5 * m >= 4 * n)
 
@@ -173,8 +182,7 @@ def _open_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     bounded = met.groupBy("doc_id", "n", "group", "other", "least", "most").count()
     lo = F.greatest("least", F.ceil(F.col("n") * 4 / 5 - F.lit(1e-6)))
     hi = F.least("most", F.floor(F.col("n") * 5 / 4 + F.lit(1e-6)))
-    fewest = F.least(_fewest_shared(F.col("n"), lo), _fewest_shared(F.col("n"), hi))
-    opened = bounded.where((lo <= hi) & (F.col("count") >= fewest)).select("doc_id", "n", "other")
+    opened = bounded.where((lo <= hi) & (F.col("count") >= _fewest_shared_within(F.col("n"), lo, hi))).select("doc_id", "n", "other")
     inside = people.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
     pairs = opened.join(inside, "other").where(_sizes_fit(F.col("n"), F.col("m")))
     return pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()

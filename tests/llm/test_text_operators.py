@@ -21,7 +21,7 @@ from queuelens.llm.chat_format import conversation_digests
 from queuelens.llm.content_sort import distinct_texts, text_copies
 from queuelens.llm.licences import known_licences, licence_matches
 from queuelens.llm.line_dedup import drop_repeated_lines
-from queuelens.llm.ngram_join import one_per_group, similar_documents
+from queuelens.llm.ngram_join import _open_groups, one_per_group, similar_documents
 from queuelens.llm.quality_cotraining import learn_quality, quality_scores
 from queuelens.llm.sequence_packing import Capacity, best_fit, default_tokenizer_file, pack_documents
 from queuelens.llm.source_mixing import mix_documents, mixed_texts
@@ -77,6 +77,27 @@ def test_similar_documents(docs, nothing):
     assert similar_documents(nothing).count() == 0
 
 
+def test_groups_open_for_every_size_that_links(spark):
+    draw = random.Random(5)
+    cases = [(94, [96, 99, 100], 99)]
+    for n in range(5, 160):
+        sizes = [draw.randint(-(-4 * n // 5), 5 * n // 4) for _ in range(3)]
+        cases += [(n, sizes, m) for m in sizes]
+    shared, grouped, expected = [], [], set()
+    for case, (n, sizes, linked) in enumerate(cases):
+        alone, members = 10 * case, [10 * case + 1 + i for i in range(3)]
+        partner = members[sizes.index(linked)]
+        # The fewest shingles that linked sets share, less those that need not be rare.
+        both = next(k for k in range(n + 1) if 5 * k >= 4 * (n + linked - k))
+        rare = both - (-(-4 * max(n, linked) // 5) - 1)
+        shared += [(1000 * case + k, doc, size) for k in range(rare) for doc, size in ((alone, n), (partner, linked))]
+        shared += [(1000 * case + 900 + i, doc, size) for i, (doc, size) in enumerate(zip(members, sizes, strict=True))]
+        grouped += [(doc, members[0]) for doc in members[1:]]
+        expected.add((alone, partner))
+    pairs = _open_groups(spark.createDataFrame(shared, "token long, doc_id long, n int"), spark.createDataFrame(grouped, "node long, component long"))
+    assert expected - set(map(tuple, pairs.collect())) == set()
+
+
 def test_exact_copies(docs, nothing):
     groups = defaultdict(list)
     for i, text in enumerate(_texts()):
