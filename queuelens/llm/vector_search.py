@@ -25,14 +25,17 @@ SCALE = 256
 MOST_IN_SHARD = 1 << 18
 QUERY_BLOCK = 1 << 13
 LEAF = 128
-# Components are held within this range, so that sums stay exact.
+# Sums stay exact up to this size of the scaled components.
 _LARGEST = 1 << 22
 
 _RESULT = "query_id long, vec_id long, score long"
 
 
 def _whole_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as 32-bit whole numbers; those with NULL or non-finite components are left out."""
+    """Vectors as 32-bit whole numbers; those with NULL or non-finite components are left out.
+
+    A component too large for exact scores is an error.
+    """
     for batch in batches:
         ids, vectors = [], []
         for vec_id, vector in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -40,8 +43,11 @@ def _whole_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 continue
             values = vector.values.to_numpy(zero_copy_only=False).astype(float)
             if np.isfinite(values).all():
+                whole = np.floor(SCALE * values)
+                if (np.abs(whole) > _LARGEST).any():
+                    raise ValueError(f"vec_id {vec_id} has a component beyond +-{_LARGEST // SCALE}: {values[np.argmax(np.abs(values))]}")
                 ids.append(vec_id)
-                vectors.append(np.clip(np.floor(SCALE * values), -_LARGEST, _LARGEST).astype("<i4").tobytes())
+                vectors.append(whole.astype("<i4").tobytes())
         yield pa.RecordBatch.from_pydict({"vec_id": pa.array(ids, pa.int64()), "vector": pa.array(vectors, pa.binary())})
 
 
@@ -133,7 +139,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     smaller ``vec_id``.  A query's own ``vec_id`` is no candidate.  Vectors that
     are NULL or hold NULL or non-finite components take no part, neither do rows
     without ``vec_id``.  Shorter vectors count as ending in zeros.  Repeated
-    queries count once; repeated rows of ``vectors`` count each.
+    queries count once; repeated rows of ``vectors`` count each.  Finite components
+    beyond +-16384 raise an error that names the vector, as scores would not be exact.
     """
     spark = vectors.sparkSession
     schema = "vec_id long, vector binary"

@@ -204,6 +204,10 @@ def test_top_k(spark):
         expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     assert sorted(map(tuple, top_k(vectors, vectors.where("vec_id % 50 = 0")).collect())) == expected
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+    large = spark.createDataFrame([(1, [16384.0, -16384.0]), (7, [0.5, -20000.0])], "vec_id long, embedding array<double>")
+    assert top_k(large.where("vec_id = 1"), large.where("vec_id = 1")).count() == 0
+    with pytest.raises(Exception, match="vec_id 7 has a component beyond .*-20000"):
+        top_k(large, large).collect()
 
 
 def test_licences(spark, nothing):
