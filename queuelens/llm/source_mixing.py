@@ -9,8 +9,8 @@ A source fills as many slots of the mix as its target needs.  Its slots fall on
 the output shards as one multinomial draw, so every shard has the mix's
 proportions.  A pseudorandom permutation of the source's block numbers says
 which block each slot takes; when all are used, the next pass starts with
-another permutation.  A hash decides each draw, so reruns agree, and no step
-needs more of a source than the rows at hand.
+another permutation.  A hash decides each draw, so reruns agree however Spark
+spreads the rows, and no step needs more of a source than the rows at hand.
 """
 
 from __future__ import annotations
@@ -26,24 +26,25 @@ SHARD_SLOTS = 4096
 WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
+# A source's line runs through this many stretches, each ordered by a task of its own.
+LINE_BUCKETS = 4096
 _SHUFFLE_ROUNDS = 24
 _SLOT_RUN = 1 << 12
 
 
-def _place_documents(docs: DataFrame) -> DataFrame:
-    """Each row's word count and its place on its source's line of words.
+def _sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and word count of each row."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"))
+
+
+def _place_documents(sizes: DataFrame) -> DataFrame:
+    """Each row's place on its source's line of words.
 
     The line runs through hashed buckets, so no task orders a whole source.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sized = docs.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        F.col("doc_id").alias("doc_id"),
-        F.col("source").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"),
-    )
-    sized = staged(sized, "sizes")
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(LINE_BUCKETS))
+    sized = staged(sizes.select(F.monotonically_increasing_id().alias("row_no"), "*", bucket.alias("bucket")), "sizes")
     totals = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("source", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("bucket_start"))
@@ -125,7 +126,7 @@ def _mixed_parts(placed: DataFrame, targets: DataFrame) -> DataFrame:
     rows = placed.join(t, placed["source"].eqNullSafe(t["s"])).drop("s")
     spans = F.when(F.col("size") > 0, F.expr(f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))
     parts = rows.withColumn("block", F.explode_outer(spans))
-    slots = mix_slots(targets).select("source_no", "block", "pass", "words").hint("merge")  # Spark takes the slots for few
+    slots = mix_slots(targets).select("source_no", "block", "pass", "shard", "words").hint("merge")  # Spark takes the slots for few
     taken = parts.join(slots, ["source_no", "block"], "left")
     origin = F.col("block") * BLOCK_WORDS - F.col("start")
     low = F.greatest(origin, F.lit(0))
@@ -136,45 +137,55 @@ def _mixed_parts(placed: DataFrame, targets: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """Words the mix takes of each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``
-    (repeats counted).  NULL and empty texts have size 0 and give nothing; NULL
-    is a source of its own.  Repeated rows count as documents of their own.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (repeats
+    counted) and ``shards``, the output shards that the words go to.  NULL and empty
+    texts have size 0 and give nothing; NULL is a source of its own.  Repeated rows
+    count as documents of their own.
     """
-    placed, targets = _placed_with_targets(docs)
-    parts = _mixed_parts(placed, targets)
+    parts = _mixed_parts(*_placed_with_targets(_sizes(docs)))
     whole = parts.groupBy("row_no", "doc_id", "size", "source_size", "target")
-    summed = whole.agg(F.coalesce(F.sum(F.col("high") - F.col("low")), F.lit(0)).cast("long").alias("taken"))
-    return summed.select("doc_id", "size", "source_size", "target", "taken")
+    taken = F.coalesce(F.sum(F.col("high") - F.col("low")), F.lit(0)).cast("long")
+    shards = F.array_sort(F.collect_set(F.when(F.col("high") > F.col("low"), F.col("shard"))))
+    return whole.agg(taken.alias("taken"), shards.alias("shards")).drop("row_no")
 
 
-def _placed_with_targets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    placed = staged(_place_documents(docs), "places")
+def _placed_with_targets(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    placed = staged(_place_documents(sizes), "places")
     targets = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")))
     return placed, staged(targets, "targets")
 
 
-def mixed_texts(docs: DataFrame) -> DataFrame:
+def _words_between(text: Column, spans: Column) -> Column:
+    """The words of ``text`` in each of ``spans`` (``low``, ``high``), with the white space after them.
+
+    Wrapping the words in an array binds them, so the text is split once.
+    """
+    words = F.regexp_extract_all(text, F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
+    take = lambda w: F.flatten(F.transform(spans, lambda s: F.slice(w, (s["low"] + 1).cast("int"), (s["high"] - s["low"]).cast("int"))))
+    return F.get(F.transform(F.array(words), lambda w: F.array_join(take(w), "")), F.lit(0))
+
+
+def mixed_texts(docs: DataFrame, shard: str | None = None) -> DataFrame:
     """The mix as documents: one row per document and pass, holding the words taken.
 
     A pass that takes a whole document leaves its text as it is; otherwise the
     taken blocks' words follow one another in their order.  The result has the
-    columns of ``docs``.  ``doc_id`` must name one row; of rows that repeat one,
-    a single row counts.  Documents without words stay as they are.
+    columns of ``docs``, and one named ``shard`` if given: the output shard of the
+    document's first words.  Documents without words stay as they are, in no shard.
+    Rows that repeat a ``doc_id`` count once in the targets; each gives its own words.
     """
-    docs = docs.dropDuplicates(["doc_id"])
-    placed, targets = _placed_with_targets(docs)
-    parts = _mixed_parts(placed, targets).where("size = 0 or high > low")
-    span = F.struct("low", "high")
+    size = F.max(F.struct("size", "source")).alias("largest")
+    sizes = _sizes(docs).groupBy("doc_id").agg(size).select("doc_id", "largest.source", "largest.size")
+    parts = _mixed_parts(*_placed_with_targets(sizes)).where("size = 0 or high > low")
     takes = parts.groupBy(F.col("doc_id").alias("taken_id"), "size", "pass").agg(
-        F.sum(F.col("high") - F.col("low")).alias("taken"), F.sort_array(F.collect_list(span)).alias("spans")
+        F.sum(F.col("high") - F.col("low")).alias("taken"), F.sort_array(F.collect_list(F.struct("low", "high", "shard"))).alias("spans")
     )
-    words = F.regexp_extract_all(docs["text"], F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
-    pieces = F.transform(takes["spans"], lambda s: F.array_join(F.slice(words, (s["low"] + 1).cast("int"), (s["high"] - s["low"]).cast("int")), ""))
     whole = (takes["size"] == 0) | (takes["taken"] == takes["size"])
-    text = F.when(whole, docs["text"]).otherwise(F.array_join(pieces, ""))
+    text = F.when(whole, docs["text"]).otherwise(_words_between(docs["text"], takes["spans"]))
     joined = docs.join(takes, docs["doc_id"].eqNullSafe(takes["taken_id"]))
-    columns = {"text": text, "n_chars": F.length(text).cast("long")}
-    return joined.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns])
+    added = [F.get(takes["spans"], F.lit(0))["shard"].alias(shard)] if shard else []
+    mixed = joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], *added)
+    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
