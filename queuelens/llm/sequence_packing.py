@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.llm.staging import staged, table
-from queuelens.llm.word_tokens import WordTokens
+from queuelens.llm.word_tokens import word_tokens
 
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 16_384
@@ -85,24 +85,19 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-_words: WordTokens | None = None
-
-
 def _cut(definition, tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Tokenise whole texts and cut them into pieces of at most ``tokens`` ids."""
     size = 4 * tokens
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        global _words
-        if _words is None:
-            _words = WordTokens(definition.value)
+        words = word_tokens(definition.value)
         for batch in batches:
             for row in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(row, _TEXTS_AT_ONCE)
                 pieces = [
                     (doc_id, at // size, at // 4, len(ids[at:at + size]) // 4, zlib.crc32(ids[at:at + size]))
-                    for doc_id, text in zip(part.column(0).to_pylist(), _words.encode(part.column(1).cast(pa.binary()).to_pylist()), strict=True)
+                    for doc_id, text in zip(part.column(0).to_pylist(), words.encode(part.column(1).cast(pa.binary()).to_pylist()), strict=True)
                     for ids in [text + end]
                     for at in range(0, len(ids), size)
                 ]

@@ -7,6 +7,7 @@ corpus repeat; only new ones reach the tokenizer.
 
 from __future__ import annotations
 
+import functools
 import json
 
 import numpy as np
@@ -66,3 +67,9 @@ class WordTokens(dict):
             b"".join([self[w] if i is None else i for w, i in zip(words, ids, strict=True)] if None in ids else ids)
             for words, ids in zip(split, known, strict=True)
         ]
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The words that this process has seen under a tokenizer, kept from one task to the next."""
+    return WordTokens(definition)
