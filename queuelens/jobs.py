@@ -521,9 +521,8 @@ def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ds = Dataset(spark, data_dir)
     table = _fresh_table(spark, ds)
-    stream = monitors.read_counter_stream(spark, ds.path("interval_stats"))
     query = start_hourly_kpis_stream(
-        spark, stream, ds.interval_stats(), ds.queues(), table, fresh_dir(spark, "stream-checkpoint"), settings(spark), _roster(spark, ds)
+        spark, ds.path("interval_stats"), ds.queues(), table, fresh_dir(spark, "stream-checkpoint"), settings(spark), _roster(spark, ds)
     )
     query.awaitTermination()
     return table.read_appended(spark)

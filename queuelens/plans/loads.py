@@ -58,17 +58,17 @@ def build_batch(
     return cleaned_kpis(rows, settings.zone)
 
 
-def stored_since(marks: list, ranges: DataFrame) -> dict[str | None, datetime]:
+def stored_since(ranges: DataFrame) -> dict[str | None, datetime]:
     """Per queue, the earliest stored local hour a load over ``ranges`` can collide with.
 
-    Queues without a mark have no stored rows.  A batch has local hours no
-    earlier than its range's start; a day of slack covers any zone offset.
-    Cleaning can turn a blank queue to NULL, so such rows are looked up too.
+    A batch has local hours no earlier than its range's start; a day of slack
+    covers any zone offset.  Queues without a mark are looked up as well: a load
+    that stopped after its commits left rows there, and a queue without any has
+    no folder to read.  Cleaning can turn a blank queue to NULL, so such rows are
+    looked up too.
     """
-    stored = {m["queue"] for m in marks if m["hwm_local"] is not None}
     starts = {r["queue"]: r["start_utc"] - timedelta(days=1) for r in ranges.select("queue", "start_utc").collect()}
-    since = {q: start for q, start in starts.items() if q in stored}
-    return since | ({None: min(starts.values())} if starts else {})
+    return starts | ({None: min(starts.values())} if starts else {})
 
 
 AUDIT_SCHEMA = T.StructType(
@@ -111,10 +111,10 @@ def plan_load(
     spark = stats.sparkSession
     if marks is None:
         marks = queue_marks(target, queues)
-    found = marks.collect()  # one row per configured queue
-    ranges = load_ranges(spark.createDataFrame(found, marks.schema), settings, backfill_queues)
+    marks = spark.createDataFrame(marks.collect(), marks.schema)  # one row per configured queue
+    ranges = load_ranges(marks, settings, backfill_queues)
     ranges = spark.createDataFrame(ranges.collect(), ranges.schema)
-    since = stored_since(found, ranges)
+    since = stored_since(ranges)
     stored = target.read_since(spark, since) if isinstance(target, KpiTable) else target.where(since_condition(since))
     return flag_stored(build_batch(stats, ranges, settings, allow_list), stored), ranges
 

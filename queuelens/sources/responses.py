@@ -15,6 +15,7 @@ per-row maps and everything after run as Spark expressions.
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 
 import pandas as pd
@@ -37,18 +38,22 @@ FRAME = T.StructType(
 EMPTY, INVALID_JSON, NO_FRAME, NO_TIME_FIELD = "empty", "invalid_json", "no_frame", "no_time_field"
 
 
+# Half of a character that JSON wrote as two escapes; no text can hold it alone.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(token: str):
     raise ValueError(f"not JSON: {token}")
 
 
 def _as_text(value) -> str | None:
+    """A decoded value as text; half characters become U+FFFD, as Arrow and Spark have no text with them."""
     if value is None:
         return None
-    if isinstance(value, str):
-        return value
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def split_frame(body: str | None) -> tuple[str | None, list | None, list | None]:
@@ -75,7 +80,7 @@ def split_frame(body: str | None) -> tuple[str | None, list | None, list | None]
         columns = [[_as_text(v) for v in col] if isinstance(col, list) else [] for col in values]
     except RecursionError:
         return INVALID_JSON, None, None
-    return None, [None if n is None else str(n) for n in names], columns
+    return None, [None if n is None else _as_text(str(n)) for n in names], columns
 
 
 @F.pandas_udf(FRAME)

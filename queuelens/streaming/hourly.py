@@ -1,7 +1,8 @@
 """Keeping the KPI table current while counters arrive.
 
 The arriving counters are the trigger, not the input: each micro-batch runs the
-ordinary incremental load over the counters written so far.  Epoch, run time and
+ordinary incremental load over the counters written so far.  It lists the
+counter folder anew, so files that arrive while the stream runs are read.  Epoch, run time and
 the marks of every queue therefore hold as in any other load, and a counter that
 arrives late is read as long as its hour lies in its queue's range.  No watermark
 drops rows.  A batch that is run again after a failure finds its rows stored and
@@ -19,6 +20,8 @@ from queuelens.functions.time import ntz_literal
 from queuelens.plans.loads import run_load
 from queuelens.settings import LoadSettings
 from queuelens.sources.kpi_table import KpiTable
+from queuelens.sources.tables import scan_interval_stats
+from queuelens.streaming.monitors import read_counter_stream
 
 
 def next_hour(moment: datetime) -> datetime:
@@ -29,19 +32,18 @@ def next_hour(moment: datetime) -> datetime:
 
 def start_hourly_kpis_stream(
     spark: SparkSession,
-    stream: DataFrame,
-    stats: DataFrame,
+    path: str,
     queues: DataFrame,
     table: KpiTable,
     checkpoint: str,
     settings: LoadSettings,
     allow_list: DataFrame | None = None,
-    available_now: bool = True,
+    every: str | None = None,
 ):
-    """Start the upkeep of ``table``; ``available_now`` handles what exists and stops, else it runs hourly.
+    """Start the upkeep of ``table`` from the counter files that arrive at ``path``.
 
-    ``stream`` reads the arriving counters, ``stats`` the same folder as a table.
-    A batch loads at the first whole hour by which its counters were written, at
+    It looks for new files ``every`` so often ("1 hour"), and without that handles
+    what exists and stops.  A batch loads at the first whole hour by which its counters were written, at
     the latest at ``settings.now_utc``.
     """
 
@@ -49,8 +51,9 @@ def start_hourly_kpis_stream(
         newest = arrived.agg(F.max("written_utc")).first()[0]
         if newest is not None:
             tick = min(next_hour(newest), settings.now)
-            run_load(spark, stats.where(F.col("written_utc") <= ntz_literal(tick)), table, queues, settings.with_now(tick), allow_list)
+            written = scan_interval_stats(spark, path).where(F.col("written_utc") <= ntz_literal(tick))
+            run_load(spark, written, table, queues, settings.with_now(tick), allow_list)
 
-    writer = stream.select("written_utc").writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
+    writer = read_counter_stream(spark, path).select("written_utc").writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()

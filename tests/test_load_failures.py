@@ -16,7 +16,7 @@ from queuelens.plans.loads import run_load
 from queuelens.plans.responses_load import number_text_to_double, number_text_to_long
 from queuelens.sources import kpi_table
 from queuelens.sources.kpi_table import CommitsFailed, KpiTable
-from queuelens.sources.responses import response_status
+from queuelens.sources.responses import decode_query_frames, response_status
 from queuelens.sources.tables import Dataset
 from queuelens.util import fresh_dir
 
@@ -35,6 +35,19 @@ def test_deeply_nested_body_fails_alone(spark):
     assert {r.response_id: (r.status, r.reason) for r in response_status(rows).collect()} == {1: ("failed", "invalid_json"), 2: ("ok", None)}
 
 
+def test_half_characters_stop_no_response(spark):
+    """Made-up bodies whose escapes hold half a character, in a value and in a field name."""
+    body = json.dumps({"results": {"A": {"frames": [{"schema": {"fields": [{"name": "time"}, {"name": "NAME"}]}, "data": {"values": [[1], ["VALUE"]]}}]}}})
+    bodies = [body, body.replace("VALUE", "a\\ud800b"), body.replace("NAME", "\\udfff"), body.replace("VALUE", "\\ud83d\\ude00")]
+    rows = spark.createDataFrame([(i, "Q", b) for i, b in enumerate(bodies)], "response_id long, queue string, body string")
+    got = {r.response_id: r.fields for r in decode_query_frames(rows).collect()}
+    assert got == {
+        0: {"time": "1", "NAME": "VALUE"}, 1: {"time": "1", "NAME": "a\ufffdb"},
+        2: {"time": "1", "\ufffd": "VALUE"}, 3: {"time": "1", "NAME": "\U0001f600"},
+    }
+    assert response_status(rows).where("status = 'ok'").count() == len(bodies)
+
+
 def test_decoder_runs_once_per_body(spark, odd):
     plan = jobs.null_tokens(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1

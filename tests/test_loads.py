@@ -40,6 +40,22 @@ def test_rerun_inserts_nothing(spark, loaded):
     assert all(r.inserted == 0 for r in again.audit.collect())
 
 
+def test_rerun_after_a_stop_before_the_marks_inserts_nothing(spark, odd, monkeypatch):
+    ds, st = Dataset(spark, odd), jobs.settings(spark)
+    table = KpiTable(fresh_dir(spark, "test-kpis"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(KpiTable, "write_marks", stop)
+    with pytest.raises(KeyboardInterrupt):
+        run_load(spark, ds.interval_stats(), table, ds.queues(), st)
+    stored = table.read(spark).count()
+    monkeypatch.undo()
+    again = run_load(spark, ds.interval_stats(), KpiTable(table.path), ds.queues(), st)
+    assert stored > 0 and again.inserted.count() == 0 and table.read(spark).count() == stored
+
+
 def test_stored_rows_never_change_and_keys_stay_unique(spark, loaded):
     ds, table, _, _, first = loaded
     stored = scan_kpi_table(spark, ds.kpi_table_path())

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from queuelens import jobs
 from queuelens import schema as S
@@ -16,7 +17,7 @@ from queuelens.plans.replay import replay_hourly_loads
 from queuelens.sources.kpi_table import KpiTable, scan_kpi_table
 from queuelens.sources.tables import Dataset
 from queuelens.streaming.hourly import start_hourly_kpis_stream
-from queuelens.streaming.monitors import STREAM_QUEUE_HOUR_VOLUME_SQL, read_counter_stream, run_new_agents_stream, run_queue_hour_volume_stream
+from queuelens.streaming.monitors import STREAM_QUEUE_HOUR_VOLUME_SQL, run_new_agents_stream, run_queue_hour_volume_stream
 from tests.compare import diff_results, duckdb_rows, spark_rows
 
 
@@ -75,9 +76,7 @@ def test_hourly_upkeep_equals_replay_tick_by_tick(spark, odd, tmp_path):
     table = KpiTable(str(tmp_path / "kpis"), (ds.kpi_table_path(),))
 
     def upkeep():
-        stream = read_counter_stream(spark, str(src))
-        stats = spark.read.schema(S.INTERVAL_STATS).parquet(str(src))
-        start_hourly_kpis_stream(spark, stream, stats, ds.queues(), table, str(tmp_path / "state"), st, roster).awaitTermination()
+        start_hourly_kpis_stream(spark, str(src), ds.queues(), table, str(tmp_path / "state"), st, roster).awaitTermination()
 
     tick, since = first, datetime(2000, 1, 1)
     while tick <= last:
@@ -93,3 +92,27 @@ def test_hourly_upkeep_equals_replay_tick_by_tick(spark, odd, tmp_path):
     assert expected_rows
     problem = diff_results(got_rows, expected_rows)
     assert problem is None, problem
+
+
+def test_running_upkeep_loads_files_that_arrive_later(spark, odd, tmp_path):
+    ds = Dataset(spark, odd)
+    src, st = tmp_path / "arrivals", jobs.settings(spark)
+    src.mkdir()
+    table = KpiTable(str(tmp_path / "kpis"))
+    days = ["2025-08-03", "2025-08-04", "2025-08-05"]
+
+    def arrive(since, until):
+        picked = f"SELECT * FROM read_parquet('{odd}/interval_stats.parquet') WHERE written_utc >= '{since}' AND written_utc < '{until}'"
+        duckdb.sql(f"COPY ({picked}) TO '{tmp_path}/{since}.parquet'")
+        (tmp_path / f"{since}.parquet").rename(src / f"{since}.parquet")
+
+    arrive(*days[:2])
+    query = start_hourly_kpis_stream(spark, str(src), ds.queues(), table, str(tmp_path / "state"), st, every="1 second")
+    try:
+        query.processAllAvailable()
+        before = table.read(spark).agg(F.max("hour_local")).first()[0]
+        arrive(*days[1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert before < datetime(2025, 8, 4) < table.read(spark).agg(F.max("hour_local")).first()[0]
