@@ -42,6 +42,11 @@ def epoch_ms_to_local(ms: Column, zone: str) -> Column:
     return utc_to_local(utc, zone)
 
 
+def utc_instant(ts_utc: Column) -> Column:
+    """UTC wall time (whole seconds) -> the TIMESTAMP it stands for."""
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.expr(_UNIX_EPOCH_NTZ), ts_utc))
+
+
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal of a naive wall time, independent of the session zone.
 

@@ -17,7 +17,7 @@ the bundled snapshot, so that reruns are repeatable):
 * ``queuelens.roster_seed``     -- POOLTEMP (comma separated ids)
 * ``queuelens.roster_dir``      -- none; names the folder where discovery loads keep the grown roster
 * ``queuelens.watchlist``       -- POOLTEMP,QZZZZZZZ
-* ``queuelens.replay_from_utc`` -- 2025-10-21 00:00:00
+* ``queuelens.replay_from_utc`` -- 2025-10-21 00:00:00, the first tick of the hourly jobs
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from queuelens import schema as S
 from queuelens.functions import hour_bucket
+from queuelens.functions.time import utc_instant
 from queuelens.operators import agents as A
 from queuelens.operators import quality as Q
 from queuelens.operators.cleaning import clean_keys, null_blanks as null_blanks_op, null_tokens as null_tokens_op
@@ -58,6 +59,7 @@ from queuelens.operators.marks import (
     restrict_to_ranges as restrict_to_ranges_op,
 )
 from queuelens.plans import discovery as D
+from queuelens.plans.discovery_upkeep import run_discovery_upkeep
 from queuelens.plans.loads import (
     audit_from_flagged,
     cleaned_kpis,
@@ -483,6 +485,15 @@ def discovery_load_all_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     return _discovery(spark, data_dir, "all_queues")
 
 
+def hourly_discovery_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discovery loads of every hour up to now into a copy of the KPI table, each knowing the agents found before."""
+    ds = Dataset(spark, data_dir)
+    return run_discovery_upkeep(
+        spark, ds.interval_stats(), _fresh_table(spark, ds), ds.queues(), _roster(spark, ds), fresh_dir(spark, "upkeep"),
+        settings(spark), _ts(_conf(spark, "queuelens.replay_from_utc")),
+    )
+
+
 def replay_hourly_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows hourly allow-list loads would have stored, tick by tick, with the inserting tick."""
     ds = Dataset(spark, data_dir)
@@ -492,7 +503,7 @@ def replay_hourly_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
         _ts(_conf(spark, "queuelens.replay_from_utc")), st.now,
     )
     staged = _stage_rows(spark, rows)
-    _append_all(staged, _fresh_table(spark, ds))
+    _append_all(staged.withColumn("loaded_at", utc_instant(F.col("tick_utc"))), _fresh_table(spark, ds))
     return staged
 
 

@@ -78,7 +78,8 @@ def _month_start(value: datetime):
     return value.date().replace(day=1)
 
 
-def _latest_version(spark: SparkSession, folder: str) -> str | None:
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete ``version=...`` below ``folder``, or None."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -172,7 +173,7 @@ class KpiTable:
         Read from the latest marks version; a table without one (a new table
         over seed snapshots) computes them from its rows.
         """
-        latest = _latest_version(spark, self.marks_folder)
+        latest = latest_version(spark, self.marks_folder)
         if latest is not None:
             self._derived.pop("marks", None)
             return spark.read.schema(MARKS).parquet(latest)
@@ -203,7 +204,7 @@ def append_kpis(
 ) -> datetime | None:
     """Append one queue's KPI rows in one commit, stamped with ``loaded_at`` (default: now, UTC).
 
-    Stored rows are never touched.  Empty input writes nothing and returns
+    Rows that bring a ``loaded_at`` of their own keep it.  Stored rows are never touched.  Empty input writes nothing and returns
     None; otherwise returns the load time written.  ``row_count`` (the
     queue's rows, when the caller already counted them) sizes the write: up to
     ``ROWS_PER_FILE`` rows go to one sorted file per month, more are
@@ -218,7 +219,8 @@ def append_kpis(
     if row_count == 0:
         return None
     stamp = loaded_at or datetime.now(timezone.utc)
-    out = rows.select(*S.KPI_ROW_COLUMNS).withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
+    own = F.col("loaded_at") if "loaded_at" in rows.columns else F.lit(stamp).cast("timestamp")
+    out = rows.select(*S.KPI_ROW_COLUMNS, own.alias("loaded_at"))
     out = out.withColumn(MONTH_PARTITION, F.trunc(F.to_date("hour_local"), "month"))
     files = -(-row_count // ROWS_PER_FILE)
     out = out.coalesce(1) if files == 1 else out.repartitionByRange(files, "hour_local")
