@@ -67,7 +67,8 @@ from queuelens.plans.loads import (
     run_load,
 )
 from queuelens.plans.replay import replay_hourly_loads
-from queuelens.plans.responses_load import epoch_ms_rows, load_rows_from_responses, load_status
+from queuelens.plans.responses_load import epoch_ms_rows, plan_response_load
+from queuelens.plans.table_care import repair_kpi_table as repair_kpi_table_plan
 from queuelens.settings import LoadSettings
 from queuelens.sources import responses as R
 from queuelens.sources.kpi_table import KpiTable, append_per_queue, scan_kpi_table as scan_kpi_table_src
@@ -75,7 +76,8 @@ from queuelens.sources.roster import load_roster as load_roster_src, save_roster
 from queuelens.sources.tables import Dataset
 from queuelens.streaming import monitors
 from queuelens.streaming.hourly import start_hourly_kpis_stream
-from queuelens.util import fresh_dir
+from queuelens.streaming.response_load import loaded_rows, start_response_load
+from queuelens.util import fresh_dir, staged
 
 _DEFAULTS = {
     "queuelens.zone": "America/Lima",
@@ -383,10 +385,9 @@ def _load_responses(spark: SparkSession, data_dir: str) -> tuple[KpiTable, DataF
     """Load all saved responses into a fresh copy of the KPI table and save the outcome of each."""
     ds = Dataset(spark, data_dir)
     table = _fresh_table(spark, ds)
-    rows = load_rows_from_responses(ds.query_responses(), table.read(spark), ds.queues(), settings(spark).zone)
-    staged = _stage_rows(spark, rows)
-    _append_all(staged, table)
-    return table, _stage_rows(spark, load_status(ds.query_responses(), ds.queues(), staged))
+    rows, status = plan_response_load(ds.query_responses(), table, ds.queues(), settings(spark).zone)
+    _append_all(rows, table)
+    return table, staged(status, "response-status")
 
 
 def load_all_queues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,16 +409,9 @@ def response_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.response_gaps(ds.query_responses(), ds.queues(), st.epoch_utc, st.now)
 
 
-def _append_all(staged: DataFrame, table: KpiTable) -> None:
+def _append_all(rows: DataFrame, table: KpiTable) -> None:
     """Append staged rows of every queue to ``table``."""
-    counts = {r["queue"]: r["n"] for r in staged.groupBy("queue").agg(F.count(F.lit(1)).alias("n")).collect()}
-    append_per_queue(staged, table, counts)
-
-
-def _stage_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    path = fresh_dir(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
+    append_per_queue(rows, table, {r["queue"]: r["count"] for r in rows.groupBy("queue").count().collect()})
 
 
 # -------------------------------------------------------------------- loads
@@ -461,11 +455,17 @@ def append_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one queue's recomputed rows to a copy of the KPI table and read the table back."""
     ds = Dataset(spark, data_dir)
     table = _fresh_table(spark, ds)
-    rows = _stage_rows(spark, _backfill_rows(ds, settings(spark)).where(F.col("queue") == F.lit(APPEND_QUEUE)))
+    rows = staged(_backfill_rows(ds, settings(spark)).where(F.col("queue") == F.lit(APPEND_QUEUE)), "rows")
     append_per_queue(rows, table, [APPEND_QUEUE])
     return table.read(spark)
 
 
+def repair_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a version of the KPI table with wrong, missing and repeated rows put right; says what was done to each key."""
+    ds = Dataset(spark, data_dir)
+    return repair_kpi_table_plan(spark, fresh_dir(spark, "kpis"), _backfill_rows(ds, settings(spark)), (ds.kpi_table_path(),))
+
+
 def _discovery(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     res = D.run_discovery_load(
@@ -502,9 +502,9 @@ def replay_hourly_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
         ds.interval_stats(), _stored(spark, ds), ds.queues(), _roster(spark, ds), st,
         _ts(_conf(spark, "queuelens.replay_from_utc")), st.now,
     )
-    staged = _stage_rows(spark, rows)
-    _append_all(staged.withColumn("loaded_at", utc_instant(F.col("tick_utc"))), _fresh_table(spark, ds))
-    return staged
+    rows = staged(rows, "rows")
+    _append_all(rows.withColumn("loaded_at", utc_instant(F.col("tick_utc"))), _fresh_table(spark, ds))
+    return rows
 
 
 # ---------------------------------------------------------------- streaming
@@ -539,6 +539,13 @@ def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_appended(spark)
 
 
+def stream_response_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the saved responses, read as a stream, into a copy of the KPI table; returns its new rows."""
+    ds, state = Dataset(spark, data_dir), fresh_dir(spark, "response-load")
+    start_response_load(spark, ds.path("query_responses"), ds.queues(), _fresh_table(spark, ds), settings(spark).zone, state).awaitTermination()
+    return loaded_rows(spark, state)
+
+
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly KPIs under the legacy report's column labels, in report order."""
     return report_labels_op(hourly_kpis(spark, data_dir))

@@ -16,7 +16,9 @@ from queuelens.functions import epoch_ms_to_local
 from queuelens.operators.cleaning import null_blanks, null_tokens
 from queuelens.operators.filters import filter_queues
 from queuelens.operators.keys import new_rows
-from queuelens.sources.responses import decode_query_frames, response_status
+from queuelens.sources.kpi_table import KpiTable
+from queuelens.sources.responses import frame_rows, frame_status, frames
+from queuelens.util import staged
 
 
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -70,36 +72,41 @@ def kpi_rows_from_fields(decoded: DataFrame, zone: str, carry: tuple[str, ...] =
     )
 
 
-def response_rows(responses: DataFrame, queues: DataFrame, zone: str) -> DataFrame:
-    """Cleaned KPI rows of the configured queues' responses, with their order columns."""
-    configured = filter_queues(responses, queues)
-    decoded = null_tokens(decode_query_frames(configured, carry=("received_at",)))
-    rows = null_blanks(kpi_rows_from_fields(decoded, zone, carry=("received_at",)))
-    return rows.where(F.col("hour_local").isNotNull())
+def first_rows(split: DataFrame, zone: str) -> DataFrame:
+    """The first cleaned KPI row of each key in split responses, with its ``response_id``.
 
+    Rows without an hour are left out.  The first row per key is a ``min_by``
+    aggregation ordered by (received_at, response_id, pos), which combines map-side:
+    a key repeated by many overlapping responses never gathers in one task.
+    """
+    decoded = null_tokens(frame_rows(split, carry=("received_at",)))
+    rows = null_blanks(kpi_rows_from_fields(decoded, zone, carry=("received_at",))).where(F.col("hour_local").isNotNull())
+    first = F.min_by(F.struct("response_id", *S.KPI_COLUMNS), F.struct("received_at", "response_id", "pos")).alias("_first")
+    return rows.groupBy(*S.KEY_COLUMNS).agg(first).select(*S.KEY_COLUMNS, "_first.*")
 
-def load_rows_from_responses(responses: DataFrame, target: DataFrame, queues: DataFrame, zone: str) -> DataFrame:
-    """KPI rows whose key is neither stored nor given by an earlier response row, with their ``response_id``.
 
-    The first row per key is a ``min_by`` aggregation ordered by
-    (received_at, response_id, pos), which combines map-side: a key repeated
-    by many overlapping responses never gathers in one task.
+def plan_response_load(responses: DataFrame, table: KpiTable, queues: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
+    """The rows a load of ``responses`` inserts, with their ``response_id``, and the outcome of each response.
+
+    Only responses of configured queues take part.  Each body is decoded once, and
+    the table is read from the earliest decoded hour of each queue on.
     """
-    rows = response_rows(responses, queues, zone)
-    first = F.min_by(F.struct("response_id", *S.KPI_COLUMNS), F.struct("received_at", "response_id", "pos")).alias("_first")
-    unique = rows.groupBy(*S.KEY_COLUMNS).agg(first).select(*S.KEY_COLUMNS, "_first.*")
-    return new_rows(unique, target)
+    spark = responses.sparkSession
+    split = staged(frames(filter_queues(responses, queues)).drop("body"), "frames")
+    found = staged(first_rows(split, zone), "response-rows")
+    earliest = found.groupBy("queue").agg(F.min("hour_local").alias("hour")).collect()
+    rows = staged(new_rows(found, table.read_since(spark, {r["queue"]: r["hour"] for r in earliest})), "new-rows")
+    return rows, load_status(split, rows)
 
 
-def load_status(responses: DataFrame, queues: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Outcome per response of a configured queue: loaded or failed, why, rows read, inserted and skipped.
+def load_status(split: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Outcome per split response: loaded or failed, why, rows read, inserted and skipped.
 
     ``loaded`` holds the rows that the load inserted, with their ``response_id``.
     """
-    status = response_status(filter_queues(responses, queues))
     inserted = loaded.groupBy("response_id").agg(F.count("*").alias("inserted"))
     count = F.coalesce("inserted", F.lit(0)).cast("long")
-    return status.join(inserted, "response_id", "left").select(
+    return frame_status(split).join(inserted, "response_id", "left").select(
         "response_id", "queue", F.when(F.col("status") == "failed", "failed").otherwise("loaded").alias("status"), "reason",
         F.col("rows").alias("rows_read"), count.alias("inserted"), (F.col("rows") - count).alias("skipped"),
     )

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from queuelens import schema as S
 from queuelens.functions.time import ntz_literal
-from queuelens.sources.tables import _path_exists, read_declared
+from queuelens.sources.tables import path_exists, check_schema, read_declared
 
 QUEUE_PARTITION = "queue_key"
 MONTH_PARTITION = "month_local"
@@ -69,7 +69,7 @@ def empty_kpi_table(spark: SparkSession) -> DataFrame:
 
 def scan_kpi_table(spark: SparkSession, path: str) -> DataFrame:
     """Every stored KPI row with the 25 declared columns; a missing table reads as empty."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return empty_kpi_table(spark)
     return read_declared(spark, path, S.KPI_TABLE, "agent_hour_kpis").select(*S.KPI_TABLE_COLUMNS)
 
@@ -123,14 +123,23 @@ class KpiTable:
     def marks_folder(self) -> str:
         return f"{self.path.rstrip('/')}/_marks"
 
+    def snapshots(self, spark: SparkSession) -> DataFrame:
+        """The rows of ``seed_paths``, read in one scan; missing folders count as empty."""
+        paths = [p for p in self.seed_paths if path_exists(spark, p)]
+        if not paths:
+            return empty_kpi_table(spark)
+        files = spark.read.option("recursiveFileLookup", True)
+        check_schema(files.parquet(*paths).schema, S.KPI_TABLE, "agent_hour_kpis")
+        return files.schema(S.KPI_TABLE).parquet(*paths)
+
     def read(self, spark: SparkSession, min_hour_local: datetime | None = None) -> DataFrame:
         """All stored rows, optionally only those at or after ``min_hour_local``.
 
         The bound prunes month folders of appended rows and is pushed to every
         Parquet scan, which skips row groups whose hours all lie before it.
         """
-        parts = [scan_kpi_table(spark, p) for p in self.seed_paths]
-        if _path_exists(spark, self.path):
+        parts = [self.snapshots(spark)] if self.seed_paths else []
+        if path_exists(spark, self.path):
             appended = spark.read.schema(STORED_LAYOUT).parquet(self.path)
             if min_hour_local is not None:
                 appended = appended.where(F.col(MONTH_PARTITION) >= F.lit(_month_start(min_hour_local)))
@@ -149,8 +158,8 @@ class KpiTable:
 
         Folders of other queues and of earlier months are not listed.
         """
-        parts = [scan_kpi_table(spark, p).where(since_condition(since)) for p in self.seed_paths]
-        if since and _path_exists(spark, self.path):
+        parts = [self.snapshots(spark).where(since_condition(since))] if self.seed_paths else []
+        if since and path_exists(spark, self.path):
             folders = F.lit(False)
             for queue, hour in since.items():
                 folders = folders | ((F.col(QUEUE_PARTITION) == queue_key(queue)) & (F.col(MONTH_PARTITION) >= F.lit(_month_start(hour))))
@@ -163,7 +172,7 @@ class KpiTable:
 
     def read_appended(self, spark: SparkSession) -> DataFrame:
         """Only the rows appended to ``path`` (empty when nothing was appended)."""
-        if not _path_exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return empty_kpi_table(spark)
         return spark.read.schema(STORED_LAYOUT).parquet(self.path).select(*S.KPI_TABLE_COLUMNS)
 
@@ -185,10 +194,13 @@ class KpiTable:
     def write_marks(self, spark: SparkSession, committed: DataFrame) -> str:
         """Write a new marks version: the stored marks merged with ``committed`` (queue, hwm_local)."""
         merged = self.stored_marks(spark).unionByName(committed.select("queue", "hwm_local"))
-        merged = merged.groupBy("queue").agg(F.max("hwm_local").alias("hwm_local"))
+        return self.save_marks(merged.groupBy("queue").agg(F.max("hwm_local").alias("hwm_local")))
+
+    def save_marks(self, marks: DataFrame) -> str:
+        """Write ``marks`` (queue, hwm_local) as the newest version."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
         path = f"{self.marks_folder}/{_VERSION_PREFIX}{stamp}"
-        merged.coalesce(1).write.mode("errorifexists").parquet(path)
+        marks.coalesce(1).write.mode("errorifexists").parquet(path)
         derived = self._derived.pop("marks", None)
         if derived is not None:
             derived.unpersist()

@@ -120,7 +120,12 @@ def decode_query_frames(responses: DataFrame, carry: tuple[str, ...] = ()) -> Da
     (strings unquoted, numbers as written, JSON null as NULL).  When a name
     repeats, the later field wins.  Failed bodies and empty frames give no rows.
     """
-    split = frames(responses).where(F.col("frame.reason").isNull() & (F.col("n") > 0))
+    return frame_rows(frames(responses), carry)
+
+
+def frame_rows(split: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`decode_query_frames` of responses that :func:`frames` has split."""
+    split = split.where(F.col("frame.reason").isNull() & (F.col("n") > 0))
     names = F.col("frame.names")
     # Keep a field only if it is the last one with its name (later fields win).
     last = F.filter(
@@ -141,7 +146,11 @@ def decode_query_frames(responses: DataFrame, carry: tuple[str, ...] = ()) -> Da
 
 def response_status(responses: DataFrame) -> DataFrame:
     """Per response: 'ok' or 'failed' with the reason, rows it decodes to, and whether it is ragged."""
-    split = frames(responses)
+    return frame_status(frames(responses))
+
+
+def frame_status(split: DataFrame) -> DataFrame:
+    """:func:`response_status` of responses that :func:`frames` has split."""
     reason = F.col("frame.reason")
     return split.select(
         "response_id",

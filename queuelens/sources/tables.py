@@ -20,7 +20,7 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -62,7 +62,7 @@ def read_queues(spark: SparkSession, path: str) -> DataFrame:
 
 def read_roster_lines(spark: SparkSession, path: str) -> DataFrame | None:
     """Saved roster lines (``line_no``, ``line``), or None when the table is missing."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return read_declared(spark, path, S.ROSTER_LINES, "agent_roster")
 

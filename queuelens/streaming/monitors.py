@@ -40,12 +40,16 @@ QUEUE_HOUR_VOLUME = T.StructType(
 
 
 def read_counter_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The counter table as a file stream with its declared schema.
+    """The counter table as a file stream with its declared schema."""
+    return read_file_stream(spark, path, S.INTERVAL_STATS, files_per_trigger)
 
-    ``path`` is a folder that receives new Parquet files; a single-file table
-    is streamed from its folder with a file-name filter.
+
+def read_file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
+    """A stream of the Parquet files at ``path``, a folder that receives new ones.
+
+    A single-file table is streamed from its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(S.INTERVAL_STATS).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if not is_directory(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)

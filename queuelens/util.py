@@ -61,3 +61,10 @@ def null_safe_key_condition(left: DataFrame, right: DataFrame, columns) -> "F.Co
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below :func:`work_root` and read it back, for results that are read more than once."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,10 +11,11 @@ import duckdb
 
 from queuelens import jobs
 from queuelens import schema as S
-from queuelens.plans.responses_load import load_rows_from_responses
-from queuelens.sources.kpi_table import scan_kpi_table
+from queuelens.plans.responses_load import plan_response_load
+from queuelens.sources.kpi_table import KpiTable
 from queuelens.sources.responses import decode_query_frames, response_status
 from queuelens.sources.tables import Dataset
+from queuelens.util import fresh_dir
 from tests.compare import diff_results, spark_rows
 
 # A made-up response body in the proxy's column-major format.
@@ -160,7 +161,7 @@ def test_load_all_queues_matches_python_model(spark, odd):
             seen.add(key)
             expected.append((*key, *values))
     ds = Dataset(spark, odd)
-    got = load_rows_from_responses(ds.query_responses(), scan_kpi_table(spark, ds.kpi_table_path()), ds.queues(), "America/Lima")
+    got, _ = plan_response_load(ds.query_responses(), KpiTable(fresh_dir(spark, "test-kpis"), (ds.kpi_table_path(),)), ds.queues(), "America/Lima")
     _, got_rows = spark_rows(got, list(S.KPI_ROW_COLUMNS))
     assert expected
     problem = diff_results(got_rows, expected)
