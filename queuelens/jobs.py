@@ -18,11 +18,13 @@ the bundled snapshot, so that reruns are repeatable):
 * ``queuelens.roster_dir``      -- none; names the folder where discovery loads keep the grown roster
 * ``queuelens.watchlist``       -- POOLTEMP,QZZZZZZZ
 * ``queuelens.replay_from_utc`` -- 2025-10-21 00:00:00, the first tick of the hourly jobs
+* ``queuelens.forecast_from``   -- 2025-10-24 00:00:00, the first local hour of the call forecast
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from queuelens import schema as S
 from queuelens.functions import hour_bucket
 from queuelens.functions.time import utc_instant
+from queuelens.operators import agent_days as AD
 from queuelens.operators import agents as A
 from queuelens.operators import quality as Q
 from queuelens.operators.cleaning import clean_keys, null_blanks as null_blanks_op, null_tokens as null_tokens_op
@@ -40,6 +43,7 @@ from queuelens.operators.filters import (
     filter_total_rows as filter_total_rows_op,
     total_rows_condition,
 )
+from queuelens.operators.forecast import queue_call_forecast as queue_call_forecast_op
 from queuelens.operators.keys import first_row_per_key as first_row_per_key_op, new_rows as new_rows_op
 from queuelens.operators.kpis import (
     agent_daily_kpis as agent_daily_kpis_op,
@@ -87,6 +91,7 @@ _DEFAULTS = {
     "queuelens.roster_seed": "POOLTEMP",
     "queuelens.watchlist": "POOLTEMP,QZZZZZZZ",
     "queuelens.replay_from_utc": "2025-10-21 00:00:00",
+    "queuelens.forecast_from": "2025-10-24 00:00:00",
 }
 # Fixed parameters of the single-purpose filter and sink jobs.
 TIME_RANGE_UTC = (datetime(2025, 10, 1, 5, 0, 0), datetime(2025, 10, 8, 5, 0, 0))
@@ -167,6 +172,12 @@ def agent_talk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_talk_ranking_op(filter_queues_op(ds.interval_stats(), ds.queues()), settings(spark).zone)
 
 
+def queue_call_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected calls per configured queue and hour of the week that begins at ``queuelens.forecast_from``."""
+    ds = Dataset(spark, data_dir)
+    return queue_call_forecast_op(ds.interval_stats(), ds.queues(), _ts(_conf(spark, "queuelens.forecast_from")), settings(spark).zone)
+
+
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly KPIs ordered for presentation by queue, hour and agent."""
     return order_report_op(hourly_kpis(spark, data_dir))
@@ -344,6 +355,20 @@ def approx_agents_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_agents_seen(ds.interval_stats(), ds.queues(), settings(spark).zone)
 
 
+def active_agents_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated different agents of the last 30 days, per date and queue, counted from stored daily summaries."""
+    ds, st = Dataset(spark, data_dir), settings(spark)
+    summaries = staged(AD.daily_agent_summaries(ds.interval_stats(), ds.queues(), st.zone), "agent-days")
+    today = st.now.replace(tzinfo=timezone.utc).astimezone(ZoneInfo(st.zone)).date()
+    return AD.active_agents(summaries, ds.queues(), st.epoch_local.date(), today)
+
+
+def agent_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's working shifts over all configured queues, with covered hours and the longest break."""
+    ds = Dataset(spark, data_dir)
+    return AD.agent_shifts(ds.interval_stats(), ds.queues(), settings(spark).zone)
+
+
 def backfill_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     return D.backfill_plan(ds.interval_stats(), _stored(spark, ds), ds.queues(), _roster(spark, ds), settings(spark))

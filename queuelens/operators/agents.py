@@ -169,6 +169,11 @@ SELECT agent FROM since_epoch
 WHERE {sql_clean_key('agent')} IS NOT NULL AND agent NOT IN (SELECT agent FROM roster)
 """
 
+FILTER_AGENTS_SQL = f"""\
+WITH {ROSTER_IDS_CTE}
+SELECT * FROM interval_stats WHERE agent IN (SELECT agent FROM roster)
+"""
+
 LOAD_ROSTER_SQL = f"""\
 WITH {ROSTER_IDS_CTE}
 SELECT line_no, agent FROM roster

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from queuelens import schema as S
 from queuelens.functions import hour_bucket, hours, idiv, pct, utc_to_local
-from queuelens.functions.text import clean_key
+from queuelens.functions.text import clean_key, sql_clean_key
 from queuelens.operators.filters import total_rows_condition
 
 # Per-row addition summed as one term of the ACD time (differs from adding two
@@ -291,6 +291,40 @@ SELECT date_local, agent, queue,
 FROM sums
 """
 
+QUEUE_DAILY_SERVICE_SQL = f"""\
+WITH sums AS (
+    SELECT CAST(timezone('America/Lima', timezone('UTC', date_trunc('hour', interval_start_utc))) AS DATE) AS date_local, queue,
+{KPI_SUMS_SQL}
+    FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+    GROUP BY ALL
+),
+kpis AS (SELECT date_local, queue, {KPI_VALUES_SQL} FROM sums)
+SELECT date_local, queue, received, answered, abandoned, abandoned_5s,
+    CAST(sign(answered) * sign(received) * ((20000 * abs(answered) + abs(received)) // nullif(2 * abs(received), 0)) AS DOUBLE) / 100 AS answered_pct,
+    CAST(sign(abandoned) * sign(received) * ((20000 * abs(abandoned) + abs(received)) // nullif(2 * abs(received), 0)) AS DOUBLE) / 100 AS abandoned_pct,
+    avg_wait_answered_s, avg_wait_abandoned_s
+FROM kpis
+"""
+
+AGENT_TALK_RANKING_SQL = f"""\
+WITH rows AS (
+    SELECT CAST(date_trunc('month', timezone('America/Lima', timezone('UTC', date_trunc('hour', interval_start_utc)))) AS DATE) AS month_local, *
+    FROM interval_stats
+    WHERE hkey3 = '*' AND hkey4 = '*' AND queue IN (SELECT queue FROM queues)
+),
+means AS (
+    SELECT month_local, queue, agent, grouping(agent) AS whole_queue,
+        CAST(sum(n_answered) AS BIGINT) AS answered, CAST(sum(t_talk) // nullif(sum(n_answered), 0) AS BIGINT) AS mean
+    FROM rows GROUP BY GROUPING SETS ((month_local, queue, agent), (month_local, queue))
+),
+agents AS (SELECT * FROM means WHERE whole_queue = 0 AND answered > 0 AND {sql_clean_key('agent')} IS NOT NULL)
+SELECT a.month_local, a.queue, a.agent, a.answered, a.mean AS avg_talk_s, q.mean AS queue_avg_talk_s,
+    CASE WHEN a.mean IS NOT NULL THEN 1 + (
+        SELECT count(*) FROM agents b WHERE b.month_local = a.month_local AND b.queue = a.queue AND b.mean < a.mean) END AS talk_rank
+FROM agents a JOIN means q ON q.whole_queue = 1 AND q.month_local = a.month_local AND q.queue = a.queue
+"""
+
 ORDER_REPORT_SQL = f"""\
 SELECT * FROM ({HOURLY_KPIS_SQL}) AS kpis
 ORDER BY queue NULLS FIRST, hour_local NULLS FIRST, agent NULLS FIRST

@@ -10,6 +10,7 @@ write time and is left out.
 
 from __future__ import annotations
 
+from queuelens.operators import agent_days as AD
 from queuelens.operators import agents as A
 from queuelens.operators import cleaning as C
 from queuelens.operators import filters as Fl
@@ -26,6 +27,10 @@ def reference_sql() -> dict[str, str]:
         "hourly_kpis": K.HOURLY_KPIS_SQL,
         "queue_hourly_kpis": K.QUEUE_HOURLY_KPIS_SQL,
         "agent_daily_kpis": K.AGENT_DAILY_KPIS_SQL,
+        "queue_daily_service": K.QUEUE_DAILY_SERVICE_SQL,
+        "agent_talk_ranking": K.AGENT_TALK_RANKING_SQL,
+        "agent_shifts": AD.AGENT_SHIFTS_SQL,
+        "filter_agents": A.FILTER_AGENTS_SQL,
         "order_report": K.ORDER_REPORT_SQL,
         "high_water_marks": M.HIGH_WATER_MARKS_SQL,
         "load_ranges": M.LOAD_RANGES_SQL,

@@ -15,7 +15,7 @@ from queuelens import schema as S
 from queuelens.functions import hour_bucket, utc_to_local
 from queuelens.operators.agents import known_agent
 from queuelens.operators.filters import total_rows_condition
-from queuelens.streaming.changelog import latest_per_key, start_changelog
+from queuelens.streaming.changelog import LiveView
 from queuelens.util import broadcast_if_small
 
 NEW_AGENTS = T.StructType(
@@ -99,18 +99,16 @@ def queue_hour_volume_view(stream: DataFrame, queues: DataFrame, zone: str) -> D
 
 def run_new_agents_stream(spark: SparkSession, path: str, queues: DataFrame, roster: DataFrame, folder: str) -> DataFrame:
     """Run the new-agent monitor over everything available at ``path`` and return its view."""
-    query = start_changelog(new_agents_view(read_counter_stream(spark, path), queues, roster), f"{folder}/changes", f"{folder}/checkpoint")
-    query.awaitTermination()
-    return latest_per_key(spark, f"{folder}/changes", ["queue", "agent"], ["first_interval_utc", "first_written_utc", "rows"], NEW_AGENTS)
+    view = LiveView(folder, NEW_AGENTS, ("queue", "agent"))
+    view.start(new_agents_view(read_counter_stream(spark, path), queues, roster)).awaitTermination()
+    return view.read(spark)
 
 
 def run_queue_hour_volume_stream(spark: SparkSession, path: str, queues: DataFrame, zone: str, folder: str) -> DataFrame:
     """Run the volume monitor over everything available at ``path`` and return its view."""
-    query = start_changelog(queue_hour_volume_view(read_counter_stream(spark, path), queues, zone), f"{folder}/changes", f"{folder}/checkpoint")
-    query.awaitTermination()
-    return latest_per_key(
-        spark, f"{folder}/changes", ["hour_local", "queue"], ["received", "answered", "abandoned", "rows"], QUEUE_HOUR_VOLUME
-    )
+    view = LiveView(folder, QUEUE_HOUR_VOLUME, ("hour_local", "queue"))
+    view.start(queue_hour_volume_view(read_counter_stream(spark, path), queues, zone)).awaitTermination()
+    return view.read(spark)
 
 
 # Reference SQL (DuckDB) of the volume monitor's final view, zone America/Lima.

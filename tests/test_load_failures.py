@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from queuelens import jobs
 from queuelens import schema as S
+from queuelens.operators.cleaning import null_tokens
 from queuelens.operators.marks import load_ranges, restrict_to_ranges
 from queuelens.plans.discovery import run_discovery_load
 from queuelens.plans.loads import run_load
 from queuelens.plans.responses_load import number_text_to_double, number_text_to_long
 from queuelens.sources import kpi_table
 from queuelens.sources.kpi_table import CommitsFailed, KpiTable
-from queuelens.sources.responses import decode_query_frames, response_status
+from queuelens.sources.responses import decode_query_frames, response_gaps, response_status
 from queuelens.sources.tables import Dataset
 from queuelens.util import fresh_dir
 
@@ -99,11 +100,23 @@ def test_second_discovery_run_knows_the_agents(spark, odd):
     assert not [r for r in runs[1].ranges.collect() if r["backfill"] and r["queue"] in marked]
 
 
-def test_gap_and_ranking_reports(spark, odd):
-    gaps = jobs.response_gaps(spark, odd)
-    assert gaps.where("to_utc <= from_utc").count() == 0 and gaps.count() >= 1
-    ranking = jobs.agent_talk_ranking(spark, odd)
-    assert ranking.where("talk_rank = 1").count() >= ranking.select("month_local", "queue").distinct().count() - ranking.where("avg_talk_s is null").count()
-    daily = jobs.queue_daily_service(spark, odd)
-    assert daily.where("abs(answered_pct + abandoned_pct - 100) > 0.011").count() == 0
-    assert set(S.KPI_COLUMNS) >= set(daily.columns) - {"date_local", "queue", "answered_pct", "abandoned_pct"}
+def test_response_gaps_of_made_up_ranges(spark):
+    good = json.dumps({"results": {"A": {"frames": [{"schema": {"fields": [{"name": "time"}]}, "data": {"values": [[]]}}]}}})
+    hour = lambda h: datetime(2025, 8, 1, h)
+    rows = [
+        ("A", 1, 3, good), ("A", 3, 4, good), ("A", 3, 4, good), ("A", 6, 8, good), ("A", 7, 12, good), ("A", 5, 5, good),
+        ("A", 4, 6, ""), ("A", 2, 5, "x"), ("A", 0, 4, ""), ("B", 0, 12, "x"), ("C", 0, 23, good), ("other", 0, 1, good),
+    ]
+    rows = [(i, q, hour(a), hour(b), datetime(2025, 8, 2), body) for i, (q, a, b, body) in enumerate(rows)]
+    queues = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3), ("D", 4)], S.QUEUES)
+    gaps = response_gaps(spark.createDataFrame(rows, S.QUERY_RESPONSES), queues, hour(0), hour(10))
+    assert sorted(map(tuple, gaps.collect())) == [
+        ("A", hour(0), hour(1), 1), ("A", hour(4), hour(6), 2), ("B", hour(0), hour(10), 1), ("D", hour(0), hour(10), 0),
+    ]
+
+
+def test_null_tokens_leaves_other_values_alone(spark):
+    values = {"time": "NULL", "a": "NULL", "b": "null", "c": "", "d": " NULL ", "e": "Null", "f": "  ", "g": None, "NULL": "x"}
+    rows = spark.createDataFrame([(1, values), (2, {}), (3, None)], "pos int, fields map<string,string>")
+    cleaned = {k: None if k in "abc" else v for k, v in values.items()}
+    assert {r.pos: r.fields for r in null_tokens(rows).collect()} == {1: cleaned, 2: {}, 3: None}

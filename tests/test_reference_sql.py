@@ -13,6 +13,10 @@ JOBS = {
     "hourly_kpis": jobs.hourly_kpis,
     "queue_hourly_kpis": jobs.queue_hourly_kpis,
     "agent_daily_kpis": jobs.agent_daily_kpis,
+    "queue_daily_service": jobs.queue_daily_service,
+    "agent_talk_ranking": jobs.agent_talk_ranking,
+    "agent_shifts": jobs.agent_shifts,
+    "filter_agents": jobs.filter_agents,
     "order_report": jobs.order_report,
     "high_water_marks": jobs.high_water_marks,
     "load_ranges": jobs.load_ranges,

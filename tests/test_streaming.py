@@ -16,6 +16,7 @@ from queuelens.operators.agents import STREAM_NEW_AGENTS_SQL
 from queuelens.plans.replay import replay_hourly_loads
 from queuelens.sources.kpi_table import KpiTable, scan_kpi_table
 from queuelens.sources.tables import Dataset
+from queuelens.streaming import changelog
 from queuelens.streaming.hourly import start_hourly_kpis_stream
 from queuelens.streaming.monitors import STREAM_QUEUE_HOUR_VOLUME_SQL, run_new_agents_stream, run_queue_hour_volume_stream
 from tests.compare import diff_results, duckdb_rows, spark_rows
@@ -34,7 +35,8 @@ def _write(chunk: pa.Table, path):
 
 
 @pytest.mark.parametrize("monitor", ["volume", "new_agents"])
-def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path, monitor):
+def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path, monitor, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_BATCHES", 2)
     ds = Dataset(spark, odd)
     src = tmp_path / "arrivals"
     src.mkdir()
@@ -53,6 +55,7 @@ def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path, monitor):
         _write(chunks[i], src / f"part-{i}.parquet")
     run()
     final = run()  # a restart with nothing new changes nothing
+    assert len(list((tmp_path / "state" / "snapshots").iterdir())) == 2
     sql = STREAM_QUEUE_HOUR_VOLUME_SQL if monitor == "volume" else STREAM_NEW_AGENTS_SQL
     columns, expected = duckdb_rows(odd, sql)
     _, got = spark_rows(final, columns)
