@@ -31,6 +31,7 @@ LEAST_DOCUMENTS = 5
 SHARD_KEYS = 1 << 16
 BUNDLE_SHARDS = 16
 
+_LOW = 2**64 - 1
 _SPACE = " \t\n\r\x0b\x0c"
 _SHARD_SCHEMA = "shard long, bits binary, sizes binary, fingerprints binary, documents binary, last binary"
 
@@ -50,7 +51,7 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners.extend([doc_id] * len(keys))
             hashes.extend(keys)
         high = np.fromiter((h >> 64 for h in hashes), np.uint64, len(hashes)).view(np.int64)
-        low = np.fromiter((h & 0xFFFFFFFF for h in hashes), np.int64, len(hashes))
+        low = np.fromiter((h & _LOW for h in hashes), np.uint64, len(hashes)).view(np.int64)
         yield pa.RecordBatch.from_pydict({"line": pa.array(high), "fingerprint": pa.array(low), "doc_id": pa.array(owners, pa.int64())})
 
 
@@ -62,7 +63,7 @@ def _build_shard(lines: pd.DataFrame) -> pd.DataFrame:
     arrays = {
         "bits": bits,
         "sizes": sizes,
-        "fingerprints": lines["fingerprint"].to_numpy().astype(np.uint32)[order],
+        "fingerprints": lines["fingerprint"].to_numpy().astype(np.int64)[order],
         "documents": np.minimum(lines["documents"].to_numpy(), 2**32 - 1).astype(np.uint32)[order],
         "last": lines["last"].to_numpy().astype(np.int64)[order],
     }
@@ -81,34 +82,36 @@ def repeated_line_index(docs: DataFrame) -> tuple[DataFrame, int]:
     best = F.max(F.struct("documents", "fingerprint", "last")).alias("best")
     repeated = staged(repeated.groupBy("line").agg(best).select("line", "best.*"), "lines")
     shards = -(-repeated.count() // SHARD_KEYS)
-    dealt = repeated.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(max(1, shards))))
+    dealt = repeated.withColumn("shard", F.pmod("line", F.lit(max(1, shards)).cast("long")))
     return staged(dealt.groupBy("shard").applyInPandas(_build_shard, _SHARD_SCHEMA), "line-index"), shards
 
 
 class _Probe:
-    """Reads the arrays of the shards of one bundle."""
+    """Reads the arrays of the shards of one bundle, out of ``shards`` in all."""
 
-    def __init__(self, rows: list[dict]):
-        kinds = {"bits": np.uint64, "sizes": np.int64, "fingerprints": np.uint32, "documents": np.uint32, "last": np.int64}
-        self.shards = [{k: np.frombuffer(row[k], kind) for k, kind in kinds.items()} for row in rows]
+    def __init__(self, rows: list[dict], shards: int):
+        kinds = {"bits": np.uint64, "sizes": np.int64, "fingerprints": np.int64, "documents": np.uint32, "last": np.int64}
+        self.arrays = {row["shard"]: {k: np.frombuffer(row[k], kind) for k, kind in kinds.items()} for row in rows}
+        self.shards = max(1, shards)
 
     def dropped(self, hashes: list[int], owners: np.ndarray) -> np.ndarray:
-        """Whether each line is a repeated one whose last document is another."""
+        """Whether each line is a repeated one of this bundle whose last document is another."""
         keys = np.fromiter((h >> 64 for h in hashes), np.uint64, len(hashes))
-        prints = np.fromiter((h & 0xFFFFFFFF for h in hashes), np.uint32, len(hashes))
+        prints = np.fromiter((h & _LOW for h in hashes), np.uint64, len(hashes)).view(np.int64)
+        home = keys.view(np.int64) % self.shards
         drop = np.zeros(len(hashes), dtype=bool)
-        for shard in self.shards:
-            at = perfect_hash.lookup(shard["bits"], shard["sizes"], keys)
-            known = np.flatnonzero(at >= 0)
-            at = at[known]
-            hit = (shard["fingerprints"][at] == prints[known]) & (shard["documents"][at] >= LEAST_DOCUMENTS)
-            drop[known] |= hit & (shard["last"][at] != owners[known])
+        for number, shard in self.arrays.items():
+            mine = np.flatnonzero(home == number)
+            at = perfect_hash.lookup(shard["bits"], shard["sizes"], keys[mine])
+            mine, at = mine[at >= 0], at[at >= 0]
+            hit = (shard["fingerprints"][at] == prints[mine]) & (shard["documents"][at] >= LEAST_DOCUMENTS)
+            drop[mine] = hit & (shard["last"][at] != owners[mine])
         return drop
 
 
-def _drop_lines(bundle) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _drop_lines(bundle, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probe = _Probe(bundle.value)
+        probe = _Probe(bundle.value, shards)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
             split = [(t or "").split("\n") for t in batch.column(1).to_pylist()]
@@ -142,7 +145,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             left = staged(left, "fewer-lines")
         rows = index.where(F.col("shard").between(first, first + BUNDLE_SHARDS - 1)).collect()
         bundle = spark.sparkContext.broadcast([r.asDict() for r in rows])
-        left = left.mapInArrow(_drop_lines(bundle), "doc_id long, text string, n_lines long, n_dropped long")
+        left = left.mapInArrow(_drop_lines(bundle, shards), "doc_id long, text string, n_lines long, n_dropped long")
     return left
 
 

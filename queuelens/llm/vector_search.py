@@ -25,16 +25,16 @@ SCALE = 256
 MOST_IN_SHARD = 1 << 18
 QUERY_BLOCK = 1 << 13
 LEAF = 128
-# Sums stay exact up to this size of the scaled components.
-_LARGEST = 1 << 22
+_LONG = 2**63 - 1
 
 _RESULT = "query_id long, vec_id long, score long"
 
 
 def _whole_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as 32-bit whole numbers; those with NULL or non-finite components are left out.
+    """Vectors as whole numbers; those with NULL or non-finite components are left out.
 
-    A component too large for exact scores is an error.
+    The first byte says how many bytes a number takes: 4 as a whole number, or 8 as
+    a floating-point one where a component is too large for that.
     """
     for batch in batches:
         ids, vectors = [], []
@@ -44,22 +44,28 @@ def _whole_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             values = vector.values.to_numpy(zero_copy_only=False).astype(float)
             if np.isfinite(values).all():
                 whole = np.floor(SCALE * values)
-                if (np.abs(whole) > _LARGEST).any():
-                    raise ValueError(f"vec_id {vec_id} has a component beyond +-{_LARGEST // SCALE}: {values[np.argmax(np.abs(values))]}")
+                small = np.abs(whole).max(initial=0) < 2**31
                 ids.append(vec_id)
-                vectors.append(whole.astype("<i4").tobytes())
+                vectors.append(b"\x04" + whole.astype("<i4").tobytes() if small else b"\x08" + whole.astype("<f8").tobytes())
         yield pa.RecordBatch.from_pydict({"vec_id": pa.array(ids, pa.int64()), "vector": pa.array(vectors, pa.binary())})
 
 
 def _matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
-    rows = [np.frombuffer(v, "<i4") for v in vectors]
+    rows = [np.frombuffer(v, "<i4" if v[0] == 4 else "<f8", offset=1) for v in vectors]
     out = np.zeros((len(rows), max([width, *map(len, rows)])))
     for i, row in enumerate(rows):
         out[i, :len(row)] = row
     return out
 
 
+def _exact_best(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
+    """The best ``k`` of all ``vectors`` in unlimited whole numbers; scores beyond 64 bits count as the last one within."""
+    whole = [int(q) for q in query]
+    scored = ((sum(int(v) * q for v, q in zip(row, whole, strict=True)), i) for i, row in zip(ids.tolist(), vectors.tolist(), strict=True) if i != own_id)
+    return [(max(-_LONG, min(score, _LONG)), i) for score, i in heapq.nsmallest(k, scored, key=lambda hit: (-hit[0], hit[1]))]
+
+
 class KdTree:
     """Median-split tree over vectors with a tight box and the smallest id per node."""
 
@@ -88,13 +94,15 @@ class KdTree:
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """Highest score that each query can have in each node's box."""
+        if not len(self.high):
+            return np.zeros((len(queries), 0))
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
     def search(self, query: np.ndarray, own_id: int, bounds: np.ndarray, k: int, least: float) -> list[tuple[int, int]]:
         """Up to ``k`` pairs of score and id, ties to smaller ids; scores under ``least`` may be left out."""
         scores, found = np.empty(0), np.empty(0, np.int64)
         last = (-least, np.inf)
-        heap = [(-bounds[0], self.first[0], 0)]
+        heap = [(-bounds[0], self.first[0], 0)] if len(bounds) else []
         while heap and heap[0][:2] <= last:
             node = heapq.heappop(heap)[2]
             if self.children[node]:
@@ -119,13 +127,20 @@ def _search_shard(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame
         if len(vectors) and len(queries):
             asked = _matrix(queries["vector"])
             stored = _matrix(vectors["vector"], asked.shape[1])
-            tree = KdTree(vectors["vec_id"].to_numpy(), stored)
             asked = np.pad(asked, ((0, 0), (0, stored.shape[1] - asked.shape[1])))
+            ids = vectors["vec_id"].to_numpy()
+            most = (2**53 / max(1, stored.shape[1])) ** 0.5  # products of components up to this add up exactly
+            large, large_query = (np.abs(m).max(axis=1, initial=0) > most for m in (stored, asked))
+            tree = KdTree(ids[~large], stored[~large])
             for at in range(0, len(asked), 256):
                 bounds = tree.bounds(asked[at:at + 256])
                 for i in range(len(bounds)):
                     row = queries.iloc[at + i]
-                    hits = tree.search(asked[at + i], row["vec_id"], bounds[i], k, row["least"])
+                    if large_query[at + i]:
+                        hits = _exact_best(ids, stored, asked[at + i], row["vec_id"], k)
+                    else:
+                        hits = tree.search(asked[at + i], row["vec_id"], bounds[i], k, row["least"])
+                        hits += _exact_best(ids[large], stored[large], asked[at + i], row["vec_id"], k)
                     out += [(row["vec_id"], vec_id, score) for score, vec_id in hits]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
 
@@ -139,8 +154,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     smaller ``vec_id``.  A query's own ``vec_id`` is no candidate.  Vectors that
     are NULL or hold NULL or non-finite components take no part, neither do rows
     without ``vec_id``.  Shorter vectors count as ending in zeros.  Repeated
-    queries count once; repeated rows of ``vectors`` count each.  Finite components
-    beyond +-16384 raise an error that names the vector, as scores would not be exact.
+    queries count once; repeated rows of ``vectors`` count each.  Vectors whose
+    components are too large for exact sums in double precision are compared one by
+    one; scores beyond 64 bits count as the largest or smallest number within.
     """
     spark = vectors.sparkSession
     schema = "vec_id long, vector binary"
@@ -155,7 +171,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     at_home = stored.groupBy("shard").cogroup(asked.withColumn("least", F.lit(float("-inf"))).groupBy("home"))
     first = staged(at_home.applyInPandas(_search_shard(k), _RESULT), "first-results")
-    reached = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("least"))
+    reached = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double") - F.abs(F.min("score")) * 2.0**-50).alias("least"))
     elsewhere = asked.join(reached, F.col("vec_id") == F.col("query_id"), "left").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     elsewhere = elsewhere.where("shard <> home").select("vec_id", "vector", "shard", "block", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
     copies = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import zlib
@@ -12,6 +13,7 @@ from collections import defaultdict
 from importlib import resources
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +22,7 @@ from queuelens.llm import perfect_hash
 from queuelens.llm.chat_format import conversation_digests
 from queuelens.llm.content_sort import distinct_texts, text_copies
 from queuelens.llm.licences import known_licences, licence_matches
-from queuelens.llm.line_dedup import drop_repeated_lines
+from queuelens.llm.line_dedup import _build_shard, _Probe, drop_repeated_lines
 from queuelens.llm.ngram_join import _open_groups, one_per_group, similar_documents
 from queuelens.llm.quality_cotraining import learn_quality, quality_scores
 from queuelens.llm.sequence_packing import Capacity, best_fit, default_tokenizer_file, pack_documents
@@ -204,10 +206,29 @@ def test_top_k(spark):
         expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     assert sorted(map(tuple, top_k(vectors, vectors.where("vec_id % 50 = 0")).collect())) == expected
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
-    large = spark.createDataFrame([(1, [16384.0, -16384.0]), (7, [0.5, -20000.0])], "vec_id long, embedding array<double>")
-    assert top_k(large.where("vec_id = 1"), large.where("vec_id = 1")).count() == 0
-    with pytest.raises(Exception, match="vec_id 7 has a component beyond .*-20000"):
-        top_k(large, large).collect()
+
+
+def test_top_k_of_large_vectors(spark):
+    draw = np.random.default_rng(4)
+    sizes = [0.5, 20_000.0, 3e6, 1e12]
+    stored = [(i, (draw.normal(0, 1, 5) * sizes[i % 4 if i % 3 == 0 else 0]).tolist()) for i in range(120)]
+    vectors = spark.createDataFrame(stored, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in stored}
+    most = 2**63 - 1
+    score = {(q, i): max(-most, min(sum(a * b for a, b in zip(whole[q], v)), most)) for q in range(0, 120, 10) for i, v in whole.items() if i != q}
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k(vectors, vectors.where("vec_id % 10 = 0")).collect()}
+    assert len(got) == 5 * 12
+    for q in range(0, 120, 10):
+        best = sorted((-s, i) for (a, i), s in score.items() if a == q)[:5]
+        assert [got[q, rank + 1] for rank in range(5)] == [(i, -s) for s, i in best]
+
+
+def test_line_index_tells_similar_hashes_apart():
+    """Hashes made up so that only their upper fingerprint halves differ."""
+    known = (7 << 64) | (1 << 40) | 5
+    lines = pd.DataFrame({"line": [7], "fingerprint": [known & (2**64 - 1)], "documents": [9], "last": [3], "shard": [1]})
+    probe = _Probe(_build_shard(lines).to_dict("records"), 2)
+    assert probe.dropped([known, known ^ (1 << 40), known ^ (1 << 64), known], np.array([1, 1, 1, 3])).tolist() == [True, False, False, False]
 
 
 def test_licences(spark, nothing):
