@@ -14,6 +14,9 @@ component under those links.
 4.  The matrix holds the union of each group's rare shingles.  It bounds a
     document's overlap with every member of another group at once; only groups
     whose bound reaches the threshold are opened, and their members compared.
+    Bounds are taken where one of the two sides has a common shingle among its
+    very rarest, the first ``n - ceil(8/9 n) + 1``: the smaller of two linked sets
+    always has.  Pages that share a template but do not link mostly have none.
 
 Comparisons are exact on the whole texts (64-bit shingle hashes).  Copies and
 near copies cost a comparison each, not one per pair.
@@ -171,15 +174,19 @@ def _open_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     whole = grouped.select("node", "component").unionByName(grouped.select(F.col("component").alias("node"), "component").distinct())
     whole = whole.join(whole.groupBy("component").agg(F.count("*").alias("members")), "component")
     group = F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("component", "doc_id").alias("id"))
-    member = shared.join(whole, shared["doc_id"] == whole["node"], "left").select("token", "doc_id", "n", group.alias("group"))
+    member = shared.join(whole, shared["doc_id"] == whole["node"], "left").select("token", "doc_id", "n", "rarest", group.alias("group"))
     member = staged(member, "members")
     mixed = member.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("token")
-    rows = member.join(mixed, "token")
+    rows = staged(member.join(mixed, "token"), "mixed-members")
     people = member.select("doc_id", "n", "group").distinct()
     span = people.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = rows.select("token", "group").distinct().join(span, "group").withColumnRenamed("group", "other")
-    met = rows.join(matrix, "token").where(F.col("group") < F.col("other"))
-    bounded = met.groupBy("doc_id", "n", "group", "other", "least", "most").count()
+    matrix = rows.groupBy("token", F.col("group").alias("other")).agg(F.max("rarest").alias("rarest"))
+    matrix = staged(matrix, "matrix")
+    own = rows.where("rarest").join(matrix.select("token", "other"), "token").where("group < other")
+    theirs = rows.join(matrix.where("rarest").select("token", "other"), "token").where("group < other")
+    near = own.select("doc_id", "other").unionByName(theirs.select("doc_id", "other")).distinct()
+    met = near.join(rows, "doc_id").join(matrix.select("token", "other"), ["token", "other"])
+    bounded = met.groupBy("doc_id", "n", "other").count().join(span.withColumnRenamed("group", "other"), "other")
     lo = F.greatest("least", F.ceil(F.col("n") * 4 / 5 - F.lit(1e-6)))
     hi = F.least("most", F.floor(F.col("n") * 5 / 4 + F.lit(1e-6)))
     opened = bounded.where((lo <= hi) & (F.col("count") >= _fewest_shared_within(F.col("n"), lo, hi))).select("doc_id", "n", "other")
@@ -203,7 +210,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     filled = sets.where("n_shingles > 0")
     same = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
     reps = same.select(F.col("rep").alias("doc_id"))
-    rare = filled.join(reps, "doc_id", "left_semi").select(F.explode("rare").alias("token"), "doc_id", F.col("n_shingles").cast("int").alias("n"))
+    rare = filled.join(reps, "doc_id", "left_semi").select(F.posexplode("rare").alias("place", "token"), "doc_id", F.col("n_shingles").cast("int").alias("n"))
+    rare = rare.withColumn("rarest", F.col("place") <= F.expr("n - (8 * n + 8) div 9")).drop("place")
     several = rare.groupBy("token").count().where("count > 1").select("token")
     shared = staged(rare.join(several, "token"), "shared")
 

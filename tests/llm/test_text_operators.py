@@ -92,14 +92,32 @@ def test_groups_open_for_every_size_that_links(spark):
         # The fewest shingles that linked sets share, less those that need not be rare.
         both = next(k for k in range(n + 1) if 5 * k >= 4 * (n + linked - k))
         rare = both - (-(-4 * max(n, linked) // 5) - 1)
-        shared += [(1000 * case + k, doc, size) for k in range(rare) for doc, size in ((alone, n), (partner, linked))]
-        shared += [(1000 * case + 900 + i, doc, size) for i, (doc, size) in enumerate(zip(members, sizes, strict=True))]
+        # One of them is among the very rarest of the smaller set.
+        sides = ((alone, n, n <= linked), (partner, linked, linked < n))
+        shared += [(1000 * case + k, doc, size, smaller and k == 0) for k in range(rare) for doc, size, smaller in sides]
+        shared += [(1000 * case + 900 + i, doc, size, False) for i, (doc, size) in enumerate(zip(members, sizes, strict=True))]
         grouped += [(doc, members[0]) for doc in members[1:]]
         expected.add((alone, partner))
-    pairs = _open_groups(spark.createDataFrame(shared, "token long, doc_id long, n int"), spark.createDataFrame(grouped, "node long, component long"))
+    pairs = _open_groups(spark.createDataFrame(shared, "token long, doc_id long, n int, rarest boolean"), spark.createDataFrame(grouped, "node long, component long"))
     assert expected - set(map(tuple, pairs.collect())) == set()
 
 
+def test_pages_of_one_template(spark):
+    """Made-up pages that share most of their text, some just similar enough to link and most not."""
+    draw = random.Random(9)
+    template = [f"t{i}" for i in range(300)]
+    texts = [" ".join(template + [f"own{draw.randrange(10**9)}" for _ in range(own)]) for own in range(4, 94)]
+    texts += [" ".join([f"new{k}", *text.split()[:-1]]) for k, text in enumerate(texts[::7])]
+    sets = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in (t.split() for t in texts)]
+    group = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if group[a] != group[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(group)) and 20 < len(set(group)) < len(group)
+
+
 def test_exact_copies(docs, nothing):
     groups = defaultdict(list)
     for i, text in enumerate(_texts()):
