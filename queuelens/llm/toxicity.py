@@ -34,7 +34,7 @@ _BEGINNINGS = (4, 5, 6, 7, 8, 9)
 _SHORT = 5
 _CHANCE = 2.0
 _TELLING = 8
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE = 1024
 _STEPS = 400
 _BATCH = 256
 _LEARNING_RATE = 0.02
@@ -88,8 +88,11 @@ def _telling_tables(counts: np.ndarray, toxic_share: float) -> np.ndarray:
 
     In standard deviations beyond ``_CHANCE``, which rare cells reach by chance.
     """
-    expected = counts.sum(axis=0) * toxic_share
-    return np.clip((counts[1] - expected) / np.sqrt(expected + 1.0) - _CHANCE, 0.0, 8.0).astype(np.float32) / 4
+    tables = np.empty(counts.shape[1:], np.float32)
+    for kind, (clean, toxic) in enumerate(zip(*counts, strict=True)):  # one at a time, to stay small on the driver
+        expected = (clean + toxic) * toxic_share
+        tables[kind] = np.clip((toxic - expected) / np.sqrt(expected + 1.0) - _CHANCE, 0.0, 8.0)
+    return tables / 4
 
 
 def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
