@@ -131,6 +131,17 @@ def test_exact_copies(docs, nothing):
     assert text_copies(nothing).count() == 0
 
 
+@pytest.mark.parametrize("large_group", [1, 1 << 30])
+def test_many_copies_of_one_text(spark, large_group):
+    texts = ["Same text"] * 300 + [None, ""] * 100 + [f"text {i // 2}" for i in range(100)]
+    last = {_low(t): i for i, t in enumerate(texts)}
+    rows = text_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), large_group).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = _low(r["row"]["text"])
+        assert (r.keep_id, r.group_size, r.kept) == (last[text], sum(_low(t) == text for t in texts), r["row"]["doc_id"] == last[text])
+
+
 def test_packing(docs, nothing):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     expected, total = set(), 0
