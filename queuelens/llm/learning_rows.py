@@ -23,9 +23,3 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
     known = known.dropDuplicates(["doc_id"]).join(docs.select("doc_id"), "doc_id", "left_semi")
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     return docs.join(F.broadcast(picked), "doc_id")
-
-
-def some_rows(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of ``docs`` that ``labels`` lacks, outside the held-out part, picked by a hash of ``doc_id``."""
-    ids = docs.select("doc_id").where(~held_out(F.col("doc_id"))).join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
-    return docs.join(F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)), "doc_id", "left_semi")

@@ -2,13 +2,14 @@
 
 One classifier sees how a text uses words (repeats, vocabulary, word shapes), the
 other sees metadata: source, language, size, and how the page is laid out.  Both
-begin with the same labelled rows.  In each round, each labels the pool of
-unlabelled rows and hands the ones it is surest of to the other.  At the end, each
-view's scores are calibrated on labelled rows kept aside, and their mean on the
-logit scale scores every document.
-
-Training uses at most ``MOST_LABELLED`` labelled and ``MOST_POOL`` unlabelled
-rows; only their features reach the driver.
+begin with the same labelled rows.  In each round, each
+scores all unlabelled rows and hands the ones it is surest of to the other.  At the
+end, each view's scores are calibrated on labelled rows kept aside, and their mean
+on the logit scale scores every document.
+
+Training uses at most ``MOST_LABELLED`` labelled rows, and in each round
+``HANDED_OVER`` times their number from each classifier; only features of these
+reach the driver.
 """
 
 from __future__ import annotations
@@ -22,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.llm.learning_rows import held_out, labelled_rows, some_rows
+from queuelens.llm.learning_rows import held_out, labelled_rows
 from queuelens.llm.shingles import text_chunks, word_hashes, word_spans
-from queuelens.llm.staging import table
+from queuelens.llm.staging import staged, table
 
 MOST_LABELLED = 20_000
-MOST_POOL = 20_000
 ROUNDS = 5
-HANDED_OVER = 0.05
+HANDED_OVER = 0.1
 _BINS = 16
 _CELLS = 64
 
@@ -77,7 +77,6 @@ def _text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     newline = data == 10
     blank = newline.copy()
     blank[1:] &= newline[:-1]
-    packed = [len(zlib.compress(data[a:b].tobytes(), 1)) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     layout = [
         np.log1p(np.diff(offsets)),
         _per_text(newline, offsets) / size * 100,
@@ -85,7 +84,7 @@ def _text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
         _per_text(_SYMBOL[data], offsets) / size,
         _per_text(_DIGIT[data], offsets) / size,
         _per_text(_UPPER[data], offsets) / size,
-        np.array(packed) / (size + 20),
+        np.array([len(zlib.compress(data[a:b].tobytes(), 1)) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]) / (size + 20),
     ]
     return np.stack(content, axis=1), np.stack(layout, axis=1)
 
@@ -141,32 +140,25 @@ class BinnedClassifier:
         self.calibration = (max(slope, 0.05), offset)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, pool: list[np.ndarray]) -> list[BinnedClassifier]:
-    """Train one classifier per view; ``labels`` are 1 for good rows, ``pool`` has no labels."""
+def co_train(views: list[np.ndarray], labels: np.ndarray, surest: Callable) -> list[BinnedClassifier]:
+    """Train one classifier per view; ``labels`` are 1 for good rows.
+
+    ``surest(models, poor, good)`` gives, for each model, features of both views and
+    labels of the unlabelled rows that it is surest of, at most so many of each kind.
+    """
     aside = np.arange(len(labels)) % 4 == 3
     if len(np.unique(labels[~aside])) < 2:
         aside[:] = False
-    models = [BinnedClassifier.over(np.concatenate([v, p]), c) for v, p, c in zip(views, pool, (0, _CATEGORIES), strict=True)]
+    models = [BinnedClassifier.over(v if len(v) else np.zeros((1, v.shape[1])), c) for v, c in zip(views, (0, _CATEGORIES), strict=True)]
     taught = [(v[~aside], labels[~aside]) for v in views]
-    left = np.arange(len(pool[0]))
-    for turn in range(ROUNDS + 1):
+    for turn in range(ROUNDS + 1 if len(labels) else 0):
         for model, (rows, marks) in zip(models, taught, strict=True):
-            if len(rows):
-                model.fit(rows, marks)
-        if turn == ROUNDS or not len(left) or not len(labels):
-            break
-        handed = []
-        for i, model in enumerate(models):
-            logit = model.logit(pool[i][left])
-            good = np.mean(labels)
-            number = HANDED_OVER * len(left)
-            order = np.argsort(logit, kind="stable")
-            poor, fine = order[:int(number * (1 - good))], order[len(order) - int(number * good):]
-            picked, marks = np.concatenate([poor, fine]), np.repeat([0, 1], [len(poor), len(fine)])
-            other = 1 - i
-            taught[other] = (np.concatenate([taught[other][0], pool[other][left[picked]]]), np.concatenate([taught[other][1], marks]))
-            handed.append(picked)
-        left = np.delete(left, np.unique(np.concatenate(handed)))
+            model.fit(rows, marks)
+        if turn < ROUNDS:
+            good = int(HANDED_OVER * labels.sum())
+            for teacher, (rows, marks) in enumerate(surest(models, int(HANDED_OVER * len(labels)) - good, good)):
+                other = 1 - teacher
+                taught[other] = (np.concatenate([taught[other][0], rows[other]]), np.concatenate([taught[other][1], marks]))
     if aside.any():
         for model, view in zip(models, views, strict=True):
             model.calibrate(view[aside], labels[aside])
@@ -180,6 +172,40 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(content.tolist()), pa.array(metadata.tolist())], names=["doc_id", "label", "content", "metadata"])
 
 
+def _judge(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add both models' logits to feature rows that were not handed over before."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models, handed = shared.value
+        for batch in batches:
+            batch = batch.filter(pa.array(~np.isin(batch.column(0).to_numpy(), handed)))
+            if batch.num_rows:
+                views = [column.flatten().to_numpy().reshape(batch.num_rows, -1) for column in batch.columns[1:]]
+                logits = [pa.array(m.logit(v)) for m, v in zip(models, views, strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *logits], names=["doc_id", "content", "metadata", "logit_0", "logit_1"])
+
+    return run
+
+
+def _surest_of(unlabelled: DataFrame) -> Callable:
+    """What ``co_train`` asks for, from all rows of ``unlabelled`` (``doc_id``, ``content``, ``metadata``)."""
+    handed = []
+
+    def surest(models: list[BinnedClassifier], poor: int, good: int) -> list[tuple[list[np.ndarray], np.ndarray]]:
+        shared = unlabelled.sparkSession.sparkContext.broadcast((models, np.array(handed, np.int64)))
+        judged = unlabelled.mapInArrow(_judge(shared), "doc_id long, content array<double>, metadata array<double>, logit_0 double, logit_1 double")
+        out = []
+        for teacher in range(len(models)):
+            logit = F.col(f"logit_{teacher}")
+            ends = [judged.where(logit * sign > 0).orderBy(logit * -sign, F.xxhash64("doc_id"), "doc_id").limit(most) for sign, most in ((-1, poor), (1, good))]
+            rows = ends[0].withColumn("mark", F.lit(0.0)).union(ends[1].withColumn("mark", F.lit(1.0))).collect()
+            rows.sort(key=lambda r: (r["mark"], r["doc_id"], r["content"], r["metadata"]))
+            out.append(([np.array([r[name] for r in rows]).reshape(len(rows), len(width)) for name, width in (("content", CONTENT), ("metadata", METADATA))], np.array([r["mark"] for r in rows])))
+            handed.extend(r["doc_id"] for r in rows)
+        return out
+
+    return surest
+
+
 def _score(models) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,17 +218,20 @@ def _score(models) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> list[BinnedClassifier]:
-    """Both classifiers, from rows of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks and others."""
+    """Both classifiers, from rows of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks and all others.
+
+    Held-out rows and rows without a ``doc_id`` are not learned from.
+    """
     columns = ["doc_id", "label", "text", "source", "lang"]
     schema = "doc_id long, label int, content array<double>, metadata array<double>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang")
     known = labelled_rows(texts, labels, "quality", MOST_LABELLED).select(columns)
-    pool = some_rows(texts, labels.where("quality is not null"), MOST_POOL).withColumn("label", F.lit(None).cast("int")).select(columns)
-    rows = [sorted(map(tuple, part.mapInArrow(_describe, schema).collect()), key=lambda r: (zlib.crc32(str(r[0]).encode()), r)) for part in (known, pool)]
-    views = [[np.array([r[at] for r in part]).reshape(len(part), width) for at, width in ((2, len(CONTENT)), (3, len(METADATA)))] for part in rows]
-    if not len(rows[0]) + len(rows[1]):
-        views[1] = [np.zeros((1, len(CONTENT))), np.zeros((1, len(METADATA)))]
-    return co_train(views[0], np.array([r[1] for r in rows[0]], dtype=float), views[1])
+    rows = sorted(map(tuple, known.mapInArrow(_describe, schema).collect()), key=lambda r: (zlib.crc32(str(r[0]).encode()), r))
+    views = [np.array([r[at] for r in rows]).reshape(len(rows), len(names)) for at, names in ((2, CONTENT), (3, METADATA))]
+    others = texts.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).withColumn("label", F.lit(None).cast("int"))
+    others = others.select(columns).mapInArrow(_describe, schema).drop("label")
+    unlabelled = staged(others.join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti"), "unlabelled")
+    return co_train(views, np.array([r[1] for r in rows], dtype=float), _surest_of(unlabelled))
 
 
 def quality_scores(docs: DataFrame, models: list[BinnedClassifier]) -> DataFrame:
