@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.llm.staging import staged, table
@@ -147,6 +147,11 @@ def _search_shard(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame
     return run
 
 
+def _numbers(count: int) -> Column:
+    """0 to ``count`` - 1 as longs, like the hashed shards and blocks: Spark deals equal ints and longs to different tasks."""
+    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest scores of each row of ``queries`` among ``vectors`` (both ``vec_id``, ``embedding``).
 
@@ -172,9 +177,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     at_home = stored.groupBy("shard").cogroup(asked.withColumn("least", F.lit(float("-inf"))).groupBy("home"))
     first = staged(at_home.applyInPandas(_search_shard(k), _RESULT), "first-results")
     reached = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double") - F.abs(F.min("score")) * 2.0**-50).alias("least"))
-    elsewhere = asked.join(reached, F.col("vec_id") == F.col("query_id"), "left").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    elsewhere = asked.join(reached, F.col("vec_id") == F.col("query_id"), "left").withColumn("shard", F.explode(_numbers(shards)))
     elsewhere = elsewhere.where("shard <> home").select("vec_id", "vector", "shard", "block", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
-    copies = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    copies = stored.withColumn("block", F.explode(_numbers(blocks)))
     others = copies.groupBy("shard", "block").cogroup(elsewhere.groupBy("shard", "block")).applyInPandas(_search_shard(k), _RESULT)
 
     hit = F.struct((-F.col("score")).alias("below"), "vec_id")

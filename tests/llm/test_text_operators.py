@@ -237,6 +237,19 @@ def test_top_k(spark):
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_k_when_every_shard_has_its_own_task(spark):
+    stored = [(i, [i / 256, 1.0]) for i in range(200)]
+    vectors = spark.createDataFrame(stored, "vec_id long, embedding array<double>")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in top_k(vectors, vectors.where("vec_id in (50, 100)")).collect())
+    finally:
+        spark.conf.set(merge, before)
+    assert got == [(q, rank, 200 - rank, q * (200 - rank) + 256**2) for q in (50, 100) for rank in range(1, 6)]
+
+
 def test_top_k_of_large_vectors(spark):
     draw = np.random.default_rng(4)
     sizes = [0.5, 20_000.0, 3e6, 1e12]
