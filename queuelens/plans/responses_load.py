@@ -92,7 +92,7 @@ def plan_response_load(responses: DataFrame, table: KpiTable, queues: DataFrame,
     the table is read from the earliest decoded hour of each queue on.
     """
     spark = responses.sparkSession
-    split = staged(frames(filter_queues(responses, queues)).drop("body"), "frames")
+    split = staged(frames(filter_queues(responses, queues)), "frames")
     found = staged(first_rows(split, zone), "response-rows")
     earliest = found.groupBy("queue").agg(F.min("hour_local").alias("hour")).collect()
     rows = staged(new_rows(found, table.read_since(spark, {r["queue"]: r["hour"] for r in earliest})), "new-rows")

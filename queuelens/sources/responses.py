@@ -5,9 +5,9 @@ A response body is JSON of the form
 "data": {"values": [[...], ...]}}]}}}``: one array per field.  Only the first
 frame is used; positions 0 .. n-1 of the shortest column each give one row.
 
-Parsing runs in an Arrow-batched pandas UDF because every value must be kept
+Parsing runs in Python over Arrow batches because every value must be kept
 as written in the body (``1757764800000.0`` stays ``1757764800000.0``), which
-Spark's JSON readers do not do: they re-print numbers.  The UDF only splits a
+Spark's JSON readers do not do: they re-print numbers.  Python only splits a
 body into field names and columns of text; exploding positions, building the
 per-row maps and everything after run as Spark expressions.
 """
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,12 @@ FRAME = T.StructType(
     ]
 )
 
+_ARROW_FRAME = pa.struct(
+    [("reason", pa.string()), ("names", pa.list_(pa.string())), ("columns", pa.list_(pa.list_(pa.string())))]
+)
+# Bytes of body text split before the result is handed on: split values take many times the memory of their text.
+TEXT_AT_ONCE = 1 << 20
+
 # Failure reasons, in the order they are checked.
 EMPTY, INVALID_JSON, NO_FRAME, NO_TIME_FIELD = "empty", "invalid_json", "no_frame", "no_time_field"
 
@@ -83,23 +91,30 @@ def split_frame(body: str | None) -> tuple[str | None, list | None, list | None]
     return None, [None if n is None else _as_text(str(n)) for n in names], columns
 
 
-@F.pandas_udf(FRAME)
-def _split_frames(bodies: pd.Series) -> pd.DataFrame:
-    parts = [split_frame(b) for b in bodies]
-    return pd.DataFrame(
-        {"reason": [p[0] for p in parts], "names": [p[1] for p in parts], "columns": [p[2] for p in parts]}
-    )
+def split_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the bodies, by their split frames, a few bodies at a time."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_pylist()
+        start = text = 0
+        for end, size in enumerate(sizes, 1):
+            text += size
+            if text >= TEXT_AT_ONCE or end == len(sizes):
+                *kept, bodies = batch.slice(start, end - start).columns
+                parts = [dict(zip(FRAME.names, split_frame(b.as_py()), strict=True)) for b in bodies]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(parts, _ARROW_FRAME)], [*batch.schema.names[:-1], "frame"])
+                start, text = end, 0
 
 
 def frames(responses: DataFrame) -> DataFrame:
-    """Responses with their split first frame (``frame`` struct) and row count ``n``.
+    """Responses with their split first frame (``frame`` struct) in place of the body, and row count ``n``.
 
     Field names are paired with columns by position; a field without a
     column counts as an empty column.  ``n`` is the shortest paired column's
     length.
     """
-    # Marked as non-deterministic so that filters on its result do not run it a second time.
-    split = responses.withColumn("frame", _split_frames.asNondeterministic()(F.col("body")))
+    kept = responses.drop("body")
+    schema = T.StructType([*kept.schema.fields, T.StructField("frame", FRAME)])
+    split = responses.select(*kept.columns, "body").mapInArrow(split_bodies, schema)
     names = F.col("frame.names")
     cols = F.col("frame.columns")
     sizes = F.transform(names, lambda _, i: F.coalesce(F.size(F.get(cols, i)), F.lit(0)))

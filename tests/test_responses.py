@@ -8,10 +8,12 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal, InvalidOperation
 
 import duckdb
+import pyarrow as pa
 
 from queuelens import jobs
 from queuelens import schema as S
 from queuelens.plans.responses_load import plan_response_load
+from queuelens.sources import responses
 from queuelens.sources.kpi_table import KpiTable
 from queuelens.sources.responses import decode_query_frames, response_status
 from queuelens.sources.tables import Dataset
@@ -208,3 +210,12 @@ def test_status_matches_python_reference(spark, odd, sf01):
         assert problem is None, problem
         reasons |= {r[3] for r in expected}
     assert reasons >= {"no_frame", "no_time_field", None}
+
+
+def test_bodies_are_split_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(responses, "TEXT_AT_ONCE", 2 * len(SMALL_BODY))
+    bodies = [SMALL_BODY, None, SMALL_BODY, "", SMALL_BODY]
+    batch = pa.RecordBatch.from_pydict({"response_id": list(range(5)), "body": pa.array(bodies, pa.string())})
+    parts = list(responses.split_bodies(iter([batch, batch.slice(0, 0)])))
+    assert [p.column("response_id").to_pylist() for p in parts] == [[0, 1, 2], [3, 4]]
+    assert [f["reason"] for p in parts for f in p.column("frame").to_pylist()] == [None, "empty", None, "empty", None]
