@@ -39,17 +39,24 @@ QUEUE_HOUR_VOLUME = T.StructType(
 )
 
 
-def read_counter_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The counter table as a file stream with its declared schema."""
-    return read_file_stream(spark, path, S.INTERVAL_STATS, files_per_trigger)
+def read_counter_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The counter table as a file stream with its declared schema.
+
+    A micro-batch takes all files that have arrived, so a backlog costs one pass
+    over its rows and one over the state, however many files it has.
+    """
+    return read_file_stream(spark, path, S.INTERVAL_STATS)
 
 
-def read_file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
+def read_file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files at ``path``, a folder that receives new ones.
 
     A single-file table is streamed from its folder with a file-name filter.
+    ``files_per_trigger`` limits the files of one micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if not is_directory(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -55,7 +55,7 @@ def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path, monitor, monkey
         _write(chunks[i], src / f"part-{i}.parquet")
     run()
     final = run()  # a restart with nothing new changes nothing
-    assert len(list((tmp_path / "state" / "snapshots").iterdir())) == 2
+    assert len(list((tmp_path / "state" / "snapshots").iterdir())) == 1
     sql = STREAM_QUEUE_HOUR_VOLUME_SQL if monitor == "volume" else STREAM_NEW_AGENTS_SQL
     columns, expected = duckdb_rows(odd, sql)
     _, got = spark_rows(final, columns)
@@ -64,6 +64,21 @@ def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path, monitor, monkey
     assert 0 < partial <= len(expected)
 
 
+@pytest.mark.parametrize("monitor", ["volume", "new_agents"])
+def test_backlog_of_files_is_one_batch(spark, odd, tmp_path, monitor):
+    ds = Dataset(spark, odd)
+    src = tmp_path / "arrivals"
+    src.mkdir()
+    for i, chunk in enumerate(_arrival_chunks(odd, 3)):
+        _write(chunk, src / f"part-{i}.parquet")
+    state = str(tmp_path / "state")
+    if monitor == "volume":
+        run_queue_hour_volume_stream(spark, str(src), ds.queues(), "America/Lima", state)
+    else:
+        run_new_agents_stream(spark, str(src), ds.queues(), jobs._roster(spark, ds), state)
+    assert [p.name for p in (tmp_path / "state" / "changes" / "span=0").iterdir()] == ["number=0"]
+
+
 def test_jobs_read_single_file_tables(spark, odd):
     assert jobs.stream_queue_hour_volume(spark, odd).count() > 0
 
