@@ -43,7 +43,8 @@ def start_hourly_kpis_stream(
     """Start the upkeep of ``table`` from the counter files that arrive at ``path``.
 
     It looks for new files ``every`` so often ("1 hour"), and without that handles
-    what exists and stops.  A batch loads at the first whole hour by which its counters were written, at
+    what exists and stops.  All files that have arrived make one batch, so a backlog
+    is caught up by one load, as after any outage.  A batch loads at the first whole hour by which its counters were written, at
     the latest at ``settings.now_utc``.
     """
 

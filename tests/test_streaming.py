@@ -16,7 +16,7 @@ from queuelens.operators.agents import STREAM_NEW_AGENTS_SQL
 from queuelens.plans.replay import replay_hourly_loads
 from queuelens.sources.kpi_table import KpiTable, scan_kpi_table
 from queuelens.sources.tables import Dataset
-from queuelens.streaming import changelog
+from queuelens.streaming import changelog, hourly
 from queuelens.streaming.hourly import start_hourly_kpis_stream
 from queuelens.streaming.monitors import STREAM_QUEUE_HOUR_VOLUME_SQL, run_new_agents_stream, run_queue_hour_volume_stream
 from tests.compare import diff_results, duckdb_rows, spark_rows
@@ -64,21 +64,36 @@ def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path, monitor, monkey
     assert 0 < partial <= len(expected)
 
 
-@pytest.mark.parametrize("monitor", ["volume", "new_agents"])
-def test_backlog_of_files_is_one_batch(spark, odd, tmp_path, monitor):
-    ds = Dataset(spark, odd)
+def _backlog(spark, tmp_path):
+    """Three counter files with one row each, and the queue they belong to."""
     src = tmp_path / "arrivals"
-    src.mkdir()
-    for i, chunk in enumerate(_arrival_chunks(odd, 3)):
-        _write(chunk, src / f"part-{i}.parquet")
+    for hour in (8, 9, 10):
+        at = datetime(2025, 10, 1, hour)
+        row = (at, "someone", "q", "*", "*", *[1] * len(S.COUNTER_COLUMNS), at)
+        spark.createDataFrame([row], S.INTERVAL_STATS).coalesce(1).write.mode("append").parquet(str(src))
+    return src, spark.createDataFrame([("q", 1)], S.QUEUES)
+
+
+@pytest.mark.parametrize("monitor", ["volume", "new_agents"])
+def test_backlog_of_files_is_one_batch(spark, tmp_path, monitor):
+    src, queues = _backlog(spark, tmp_path)
     state = str(tmp_path / "state")
     if monitor == "volume":
-        run_queue_hour_volume_stream(spark, str(src), ds.queues(), "America/Lima", state)
+        run_queue_hour_volume_stream(spark, str(src), queues, "America/Lima", state)
     else:
-        run_new_agents_stream(spark, str(src), ds.queues(), jobs._roster(spark, ds), state)
+        run_new_agents_stream(spark, str(src), queues, spark.createDataFrame([("known",)], "agent string"), state)
     assert [p.name for p in (tmp_path / "state" / "changes" / "span=0").iterdir()] == ["number=0"]
 
 
+def test_upkeep_loads_a_backlog_of_files_once(spark, tmp_path, monkeypatch):
+    src, queues = _backlog(spark, tmp_path)
+    ticks = []
+    monkeypatch.setattr(hourly, "run_load", lambda spark, stats, table, queues, settings, allow_list: ticks.append(stats.count()))
+    st = jobs.settings(spark)
+    start_hourly_kpis_stream(spark, str(src), queues, KpiTable(str(tmp_path / "kpis")), str(tmp_path / "state"), st).awaitTermination()
+    assert ticks == [3]
+
+
 def test_jobs_read_single_file_tables(spark, odd):
     assert jobs.stream_queue_hour_volume(spark, odd).count() > 0
 
