@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuelens import jobs
+from queuelens import schema as S
 from queuelens.plans.loads import incremental_new_rows, run_load
 from queuelens.sources.kpi_table import KpiTable, append_kpis, scan_kpi_table
 from queuelens.sources.tables import Dataset
@@ -136,3 +137,18 @@ def test_append_kpis_job_adds_one_queue(spark, odd):
     appended = whole.where(F.col("loaded_at") > F.lit("2026-01-01").cast("timestamp"))
     assert appended.count() == len(billing)
     assert appended.select("loaded_at").distinct().count() == 1
+
+
+def test_commits_pick_their_rows_in_many_tasks(spark, tmp_path):
+    """No task of a queue's commit reads the rows of all queues."""
+    hour = datetime(2025, 10, 1)
+    rows = spark.createDataFrame([(hour, f"a{i}", f"q{i % 2}", *[None] * len(S.KPI_COLUMNS)) for i in range(80)], S.KPI_ROW)
+    context = spark.sparkContext
+    context.setJobGroup("one-commit", "append")
+    try:
+        append_kpis(rows, KpiTable(str(tmp_path / "kpis")), "q0", row_count=40)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("one-commit") for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == rows.rdd.getNumPartitions() > 1
