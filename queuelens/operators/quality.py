@@ -14,7 +14,7 @@ from queuelens.operators.filters import filter_queues, total_rows_condition
 from queuelens.operators.keys import near_offset_change
 from queuelens.operators.kpis import HOURLY_KPIS_SQL, hourly_kpis_with_source
 from queuelens.plans.loads import CLEANED_BATCH_CTE, NOT_STORED
-from queuelens.util import broadcast_if_small, null_safe_key_condition
+from queuelens.util import broadcast_if_small, null_safe_key_condition, spread_by
 
 _KEY5 = ("interval_start_utc", "agent", "queue", "hkey3", "hkey4")
 
@@ -39,7 +39,7 @@ def late_rows(stats: DataFrame, queues: DataFrame, lookback: timedelta) -> DataF
 def source_repeated_rows(stats: DataFrame) -> DataFrame:
     """Counter rows that occur more than once, identical in all 25 columns (NULLs equal)."""
     cols = list(S.INTERVAL_STATS_COLUMNS)
-    counted = stats.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    counted = spread_by(stats, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 
