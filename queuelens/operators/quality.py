@@ -46,11 +46,10 @@ def source_repeated_rows(stats: DataFrame) -> DataFrame:
 def source_revisions(stats: DataFrame) -> DataFrame:
     """Counter keys whose rows carry at least two distinct tuples of the 19 counters.
 
-    The first aggregation (key plus counters) combines map-side, so any number
-    of identical copies collapses to one row per task before the shuffle; the
-    second groups the few versions of each key.
+    The rows are shuffled once, by key.  The first aggregation (key plus counters)
+    collapses identical copies, the second groups the few versions of each key.
     """
-    versions = stats.groupBy(*_KEY5, *S.COUNTER_COLUMNS).agg(
+    versions = spread_by(stats, *_KEY5).groupBy(*_KEY5, *S.COUNTER_COLUMNS).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("written_utc").alias("_first"),
         F.max("written_utc").alias("_last"),

@@ -9,10 +9,10 @@ from io import StringIO
 import pytest
 
 from queuelens import schema as S
-from queuelens.operators.quality import source_repeated_rows
+from queuelens.operators.quality import source_repeated_rows, source_revisions
 
 
-@pytest.mark.parametrize("report", [source_repeated_rows])
+@pytest.mark.parametrize("report", [source_repeated_rows, source_revisions])
 def test_rows_are_grouped_only_where_equal_keys_meet(spark, report):
     """Nearly every counter row is a group of its own, so grouping them while scanning only fills memory."""
     at, rest = datetime(2025, 10, 1), [None] * (len(S.COUNTER_COLUMNS) - 1)
