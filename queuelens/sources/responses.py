@@ -16,11 +16,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from datetime import datetime
+from typing import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +35,7 @@ FRAME = T.StructType(
     ]
 )
 
-_ARROW_FRAME = pa.struct(
-    [("reason", pa.string()), ("names", pa.list_(pa.string())), ("columns", pa.list_(pa.list_(pa.string())))]
-)
-# Bytes of body text split before the result is handed on: split values take many times the memory of their text.
+# Characters of body text split before the result is handed on: split values take many times the memory of their text.
 TEXT_AT_ONCE = 1 << 20
 
 # Failure reasons, in the order they are checked.
@@ -91,18 +87,21 @@ def split_frame(body: str | None) -> tuple[str | None, list | None, list | None]
     return None, [None if n is None else _as_text(str(n)) for n in names], columns
 
 
-def split_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, the bodies, by their split frames, a few bodies at a time."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_pylist()
-        start = text = 0
-        for end, size in enumerate(sizes, 1):
-            text += size
-            if text >= TEXT_AT_ONCE or end == len(sizes):
-                *kept, bodies = batch.slice(start, end - start).columns
-                parts = [dict(zip(FRAME.names, split_frame(b.as_py()), strict=True)) for b in bodies]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(parts, _ARROW_FRAME)], [*batch.schema.names[:-1], "frame"])
-                start, text = end, 0
+def split_bodies(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The split frames of the bodies, handed on a few bodies at a time."""
+    for bodies in batches:
+        parts, text = [], 0
+        for body in bodies:
+            parts.append(split_frame(body))
+            text += len(body or "")
+            if text >= TEXT_AT_ONCE:
+                yield pd.DataFrame(parts, columns=FRAME.names)
+                parts, text = [], 0
+        if parts:
+            yield pd.DataFrame(parts, columns=FRAME.names)
+
+
+_split_frames = F.pandas_udf(split_bodies, FRAME)
 
 
 def frames(responses: DataFrame) -> DataFrame:
@@ -112,9 +111,8 @@ def frames(responses: DataFrame) -> DataFrame:
     column counts as an empty column.  ``n`` is the shortest paired column's
     length.
     """
-    kept = responses.drop("body")
-    schema = T.StructType([*kept.schema.fields, T.StructField("frame", FRAME)])
-    split = responses.select(*kept.columns, "body").mapInArrow(split_bodies, schema)
+    # Marked as non-deterministic so that filters on its result do not run it a second time.
+    split = responses.withColumn("frame", _split_frames.asNondeterministic()(F.col("body"))).drop("body")
     names = F.col("frame.names")
     cols = F.col("frame.columns")
     sizes = F.transform(names, lambda _, i: F.coalesce(F.size(F.get(cols, i)), F.lit(0)))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal, InvalidOperation
 
 import duckdb
-import pyarrow as pa
+import pandas as pd
 
 from queuelens import jobs
 from queuelens import schema as S
@@ -215,7 +215,5 @@ def test_status_matches_python_reference(spark, odd, sf01):
 def test_bodies_are_split_a_few_at_a_time(monkeypatch):
     monkeypatch.setattr(responses, "TEXT_AT_ONCE", 2 * len(SMALL_BODY))
     bodies = [SMALL_BODY, None, SMALL_BODY, "", SMALL_BODY]
-    batch = pa.RecordBatch.from_pydict({"response_id": list(range(5)), "body": pa.array(bodies, pa.string())})
-    parts = list(responses.split_bodies(iter([batch, batch.slice(0, 0)])))
-    assert [p.column("response_id").to_pylist() for p in parts] == [[0, 1, 2], [3, 4]]
-    assert [f["reason"] for p in parts for f in p.column("frame").to_pylist()] == [None, "empty", None, "empty", None]
+    parts = list(responses.split_bodies(iter([pd.Series(bodies), pd.Series([], dtype=object)])))
+    assert [p["reason"].tolist() for p in parts] == [[None, "empty", None], ["empty", None]]
